@@ -30,7 +30,6 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-             .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "8g")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
