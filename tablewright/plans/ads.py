@@ -19,7 +19,7 @@ from tablewright.models.kernel import fit_fourier_svr, predict_fourier_svr
 from tablewright.models.scoring import (LinearFormula, load_model, save_model,
                                         score_external_model, score_with_saved_model)
 from tablewright.operators.parse import validate_requests
-from tablewright.storage import read_table, run_dir
+from tablewright.storage import read_table, remember, remembered, result_key, run_dir
 
 BUDGETS = ["tv", "radio", "newspaper"]
 
@@ -53,6 +53,16 @@ def fit_forest(spark: SparkSession, tables: str, trees: int = 200) -> tuple[Pipe
     return forest_pipeline(trees).fit(train), train, test
 
 
+def saved_forest(spark: SparkSession, tables: str, trees: int = 200) -> str:
+    """Path of the fitted forest, saved once per application and input."""
+    key = result_key(spark, "ad_forest", tables, trees)
+    path = remembered(key)
+    if path is None:
+        model, _, _ = fit_forest(spark, tables, trees)
+        path = remember(key, save_model(model, f"{run_dir(spark, 'ad_model')}/model"))
+    return path
+
+
 # --------------------------------------------------------------- table jobs
 
 def ad_request_validation(spark: SparkSession, tables: str, rejects: str | None = None) -> DataFrame:
@@ -90,6 +100,8 @@ def ad_model_roundtrip(spark: SparkSession, tables: str, path: str | None = None
     """Predictions of the fitted forest and of its saved-and-reloaded copy on every valid request."""
     model, _, _ = fit_forest(spark, tables, trees)
     target = save_model(model, path or f"{run_dir(spark, 'ad_model')}/model")
+    if path is None:
+        remember(result_key(spark, "ad_forest", tables, trees), target)
     loaded = load_model(target)
     valid = valid_requests(spark, tables).select("request_id", *BUDGETS)
     before = model.transform(valid).withColumnRenamed("prediction", "prediction_before").drop("features")
@@ -101,12 +113,12 @@ def ad_request_scoring(spark: SparkSession, tables: str, model_path: str | None
                        rejects: str | None = None, trees: int = 200) -> DataFrame:
     """Score every valid request (labelled or not) with a saved pipeline, loaded once.
 
-    Without ``model_path`` the forest is fitted and saved first, as the
-    save/load job does. Rejected requests go to the reject folder.
+    Without ``model_path`` the forest saved by the save/load job in this
+    application is used (fitted and saved first if there is none). Rejected
+    requests go to the reject folder.
     """
     if model_path is None:
-        model, _, _ = fit_forest(spark, tables, trees)
-        model_path = save_model(model, f"{run_dir(spark, 'ad_model')}/model")
+        model_path = saved_forest(spark, tables, trees)
     checked = checked_requests(spark, tables)
     target = rejects or f"{run_dir(spark, 'ad_request_scoring')}/rejects"
     checked.where(F.col("status") == "rejected").select("request_id", "received_at", "body") \
