@@ -152,7 +152,7 @@ def ad_kernel_regression(spark: SparkSession, tables: str, components: int = 200
                          scaler.inverse("z_prediction", "units_sold").alias("prediction"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ the same results in DuckDB SQL, for tests
 
 _BODY = r"""
 WITH b AS (

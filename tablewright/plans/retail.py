@@ -72,7 +72,7 @@ def retail_country_customers_approx(spark: SparkSession, tables: str) -> DataFra
     return country_customers_approx(read_table(spark, tables, "retail_lines"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ the same results in DuckDB SQL, for tests
 
 RETAIL_TOP_STOCK_REVENUE_SQL = """
 SELECT stock_code,

@@ -106,7 +106,7 @@ def daily_sales_features(spark: SparkSession, tables: str, country: str = "TR")
                        read_table(spark, tables, "public_holidays"), country)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ the same results in DuckDB SQL, for tests
 
 CANCELLED_TOP_PRODUCTS_SQL = """
 SELECT p.product_name,
@@ -167,3 +167,24 @@ SELECT a.sales_day, a.orders, a.units, a.revenue,
        CASE WHEN d.holiday_date IS NOT NULL THEN 1 ELSE 0 END AS is_holiday
 FROM agg a LEFT JOIN days d ON a.sales_day = d.holiday_date
 """
+
+
+def part_top_names(spark: SparkSession, tables: str, status: str = "F", k: int = 10) -> DataFrame:
+    """The same report on the order/line-item/part star schema: the ``k`` part names with
+    the largest exact extended-price sum among orders whose status contains ``status``."""
+    orders = read_table(spark, tables, "orders").select(
+        F.col("o_orderkey").alias("order_id"), F.col("o_orderstatus").alias("order_status"))
+    lines = read_table(spark, tables, "lineitem").select(
+        F.col("l_orderkey").alias("order_id"), F.col("l_partkey").alias("product_id"),
+        F.col("l_extendedprice").alias("subtotal"))
+    parts = read_table(spark, tables, "part").select(
+        F.col("p_partkey").alias("product_id"), F.col("p_name").alias("product_name"))
+    return top_products(orders, lines, parts, status, k).withColumnsRenamed({"product_name": "p_name"})
+
+
+PART_TOP_NAMES_SQL = """
+SELECT p_name, CAST(ROUND(SUM(CAST(l_extendedprice AS DECIMAL(38,10))), 2) AS DOUBLE) AS total
+FROM orders JOIN lineitem ON o_orderkey = l_orderkey JOIN part ON l_partkey = p_partkey
+WHERE o_orderstatus LIKE '%F%'
+GROUP BY p_name ORDER BY total DESC NULLS LAST, p_name LIMIT 10
+"""

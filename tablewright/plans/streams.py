@@ -72,7 +72,7 @@ def message_label_window_counts(spark: SparkSession, tables: str, target: str |
     return closed_and_open_windows(spark, target, checkpoint, "topic", "messages")
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ the same results in DuckDB SQL, for tests
 
 _ROUTED = """
 WITH m AS (

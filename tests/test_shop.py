@@ -54,3 +54,7 @@ def test_date_features_stage_roundtrip(spark, sf001, scratch):
     assert a == b
     by_day = {r[0]: r for r in a}
     assert by_day[None][1:] == (None, None, None, None)
+
+
+def test_part_top_names_matches_sql(spark, sf001):
+    assert_same(shop.part_top_names(spark, sf001), shop.PART_TOP_NAMES_SQL, sf001, ordered=True)
