@@ -45,21 +45,35 @@ def forest_pipeline(trees: int = 200, seed: int = 42, max_depth: int = 5) -> Pip
     return Pipeline(stages=[
         VectorAssembler(inputCols=BUDGETS, outputCol="features"),
         RandomForestRegressor(featuresCol="features", labelCol="units_sold", numTrees=trees,
-                              featureSubsetStrategy="all", maxDepth=max_depth, seed=seed)])
+                              featureSubsetStrategy="all", maxDepth=max_depth, seed=seed,
+                              cacheNodeIds=True, maxMemoryInMB=1024)])
 
 
 def fit_forest(spark: SparkSession, tables: str, trees: int = 200) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Fit the forest on 67% of the labelled valid requests (seed 42); the fitted model is
+    kept for the save/load and scoring jobs of the same application."""
     train, test = labelled_requests(spark, tables).randomSplit([0.67, 0.33], seed=42)
-    return forest_pipeline(trees).fit(train), train, test
+    model = forest_pipeline(trees).fit(train)
+    _FITTED[result_key(spark, "ad_forest", tables, trees)] = model
+    return model, train, test
+
+
+_FITTED: dict[tuple, PipelineModel] = {}
+
+
+def fitted_forest(spark: SparkSession, tables: str, trees: int = 200) -> PipelineModel:
+    """The forest fitted by the regression job in this application, or a new fit."""
+    model = _FITTED.get(result_key(spark, "ad_forest", tables, trees))
+    return model if model is not None else fit_forest(spark, tables, trees)[0]
 
 
 def saved_forest(spark: SparkSession, tables: str, trees: int = 200) -> str:
-    """Path of the fitted forest, saved once per application and input."""
-    key = result_key(spark, "ad_forest", tables, trees)
+    """Path of the forest saved by the save/load job in this application, or a new save."""
+    key = result_key(spark, "ad_forest_saved", tables, trees)
     path = remembered(key)
     if path is None:
-        model, _, _ = fit_forest(spark, tables, trees)
-        path = remember(key, save_model(model, f"{run_dir(spark, 'ad_model')}/model"))
+        path = remember(key, save_model(fitted_forest(spark, tables, trees),
+                                        f"{run_dir(spark, 'ad_model')}/model"))
     return path
 
 
@@ -98,10 +112,10 @@ def ad_forest_regression(spark: SparkSession, tables: str, trees: int = 200) ->
 def ad_model_roundtrip(spark: SparkSession, tables: str, path: str | None = None,
                        trees: int = 200) -> DataFrame:
     """Predictions of the fitted forest and of its saved-and-reloaded copy on every valid request."""
-    model, _, _ = fit_forest(spark, tables, trees)
+    model = fitted_forest(spark, tables, trees)
     target = save_model(model, path or f"{run_dir(spark, 'ad_model')}/model")
     if path is None:
-        remember(result_key(spark, "ad_forest", tables, trees), target)
+        remember(result_key(spark, "ad_forest_saved", tables, trees), target)
     loaded = load_model(target)
     valid = valid_requests(spark, tables).select("request_id", *BUDGETS)
     before = model.transform(valid).withColumnRenamed("prediction", "prediction_before").drop("features")
