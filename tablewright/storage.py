@@ -8,6 +8,8 @@ to clear anything it did not make itself.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -61,3 +63,9 @@ def remembered(key: tuple) -> str | None:
 def remember(key: tuple, path: str) -> str:
     _RESULTS[key] = path
     return path
+
+
+def source_tag(tables: str) -> str:
+    """A short stable tag of an input folder, for names of tables derived from it."""
+    path = tables if "://" in tables or tables.startswith("file:") else os.path.abspath(tables)
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:10]
