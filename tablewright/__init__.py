@@ -15,3 +15,16 @@ spread over the cluster. Modules:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_to_workers() -> None:
+    """Serialise this package's functions and classes by value in Spark tasks, so the
+    Python workers need not have the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_to_workers()

@@ -150,7 +150,7 @@ def ad_external_model_scoring(spark: SparkSession, tables: str, model=EXAMPLE_LI
 
 
 def ad_kernel_regression(spark: SparkSession, tables: str, components: int = 200,
-                         iterations: int = 60) -> DataFrame:
+                         iterations: int = 30) -> DataFrame:
     """RBF epsilon-insensitive regression (C = 1, epsilon = 0.1, gamma = 1/3) on standardised
     budgets and sales; the scalers are fitted on the training rows once and the test
     predictions are mapped back to units sold."""
