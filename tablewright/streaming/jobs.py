@@ -108,17 +108,28 @@ def route_messages(df: DataFrame, routes: Mapping[str, str] | None = None,
 
 def run_to_files(df: DataFrame, target: str, checkpoint: str, fmt: str = "parquet",
                  mode: str = "append", partition_by: list[str] | None = None,
-                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                 available_now: bool = True, processing_time: str | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Write a stream to files with a checkpoint.
 
     With ``available_now`` the query consumes what is there and stops; otherwise
-    it runs with the given processing-time trigger until stopped.
+    it runs with the given processing-time trigger until stopped. Stateful
+    operators get ``state_partitions`` state stores (default: the cluster's
+    parallelism); the number is fixed in the checkpoint when the query first
+    starts, and a restart keeps it.
     """
+    spark = df.sparkSession
     w = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 second")
-    q = w.start(target)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions",
+                   str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        q = w.start(target)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if available_now:
         q.awaitTermination()
     return q
