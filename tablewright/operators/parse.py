@@ -122,22 +122,20 @@ def apply_field_mapping(df: DataFrame, mapping: dict[str, str],
     kinds = {"keyword": None, "text": None, "integer": "int", "long": "bigint", "float": "float",
              "double": "double"}
     converted: dict[str, Column] = {}
-    failures = []
     for name, kind in mapping.items():
         raw = F.col(name).cast("string")
         if kind == "date":
-            conv = parse_utc_timestamp(raw, date_format)
-        elif kinds.get(kind) is None and kind in kinds:
-            conv = raw
+            converted[name] = parse_utc_timestamp(raw, date_format)
         elif kind in kinds:
-            conv = raw.try_cast(kinds[kind])
+            converted[name] = raw if kinds[kind] is None else raw.try_cast(kinds[kind])
         else:
             raise ValueError(f"unknown field kind {kind!r} for {name}")
-        converted[name] = conv
-        failures.append(F.when(raw.isNotNull() & conv.isNull(), F.lit(name)))
-    failed = F.concat_ws(",", *failures)
-    marked = df.withColumn("_failed", failed)
+    staged = df.withColumns({f"_conv_{n}": c for n, c in converted.items()})
+    failed = F.concat_ws(",", *[F.when(F.col(n).isNotNull() & F.col(f"_conv_{n}").isNull(), F.lit(n))
+                                for n in converted])
+    marked = staged.withColumn("_failed", failed)
     good = marked.where(F.col("_failed") == "").select(
-        *[converted[c].alias(c) if c in converted else F.col(c) for c in df.columns])
-    bad = marked.where(F.col("_failed") != "").withColumnRenamed("_failed", "failed_fields")
+        *[F.col(f"_conv_{c}").alias(c) if c in converted else F.col(c) for c in df.columns])
+    bad = marked.where(F.col("_failed") != "").select(
+        *df.columns, F.col("_failed").alias("failed_fields"))
     return good, bad

@@ -53,3 +53,14 @@ def test_drop_nulls_observes_counts(spark):
     kept, before, after = R.drop_nulls(df)
     assert kept.count() == 1
     assert before.get["rows"] == 3 and after.get["rows"] == 1
+
+
+def test_field_mapping_rejects_rows_that_do_not_convert(spark):
+    from tablewright.operators.parse import apply_field_mapping
+    df = inline_table(spark, [("1", "2.5", "2024-01-02 03:04:05", "x"), ("z", "1", None, None),
+                              (None, "bad", "2024-13-01 00:00:00", "y")],
+                      "q string, p string, d string, k string")
+    good, bad = apply_field_mapping(df, {"q": "integer", "p": "float", "d": "date", "k": "keyword"})
+    rows = good.collect()
+    assert len(rows) == 1 and rows[0].q == 1 and rows[0].p == 2.5 and str(rows[0].d) == "2024-01-02 03:04:05"
+    assert sorted(r.failed_fields for r in bad.collect()) == ["p,d", "q"]
