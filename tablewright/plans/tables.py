@@ -35,3 +35,10 @@ def retail_delimited_export(spark: SparkSession, tables: str, target: str | None
 
 RETAIL_LINES_SQL = "SELECT * FROM retail_lines"
 CHURN_ACCOUNTS_SQL = "SELECT * FROM churn_accounts"
+
+# The text round trip may bring an empty string back as NULL.
+RETAIL_DELIMITED_EXPORT_SQL = """
+SELECT invoice_no, stock_code, NULLIF(description, '') AS description, quantity, invoice_date,
+       unit_price, customer_id, country
+FROM retail_lines
+"""

@@ -23,9 +23,7 @@ def test_sorted_table_load(spark, sf001, scratch):
 
 def test_delimited_export_roundtrip(spark, sf001, scratch):
     out = tables.retail_delimited_export(spark, sf001, target=f"{scratch}/x")
-    assert_same(out, tables.RETAIL_LINES_SQL.replace("*", "invoice_no, stock_code, "
-                "CASE WHEN description = '' THEN NULL ELSE description END AS description, quantity, "
-                "invoice_date, unit_price, customer_id, country"), sf001)
+    assert_same(out, tables.RETAIL_DELIMITED_EXPORT_SQL, sf001)
     lines = spark.read.text(f"{scratch}/x").count()
     files = len(spark.read.text(f"{scratch}/x").inputFiles())
     assert lines == out.count() + files
