@@ -18,9 +18,14 @@ def schema_ddl(schema: T.StructType) -> str:
 
 def catalog_create(spark: SparkSession, table: str, schema: T.StructType, location: str,
                    fmt: str = "parquet") -> None:
-    """Create the namespace if missing, drop the table if present, create it empty."""
+    """Create the namespace if missing, drop the table if present, create it empty.
+
+    A new namespace is placed beside the table's location, so nothing is written
+    to the session's default warehouse folder.
+    """
     if "." in table:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
+        parent = location.rstrip("/").rsplit("/", 1)[0]
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {table.rsplit('.', 1)[0]} LOCATION '{parent}/namespace'")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} ({schema_ddl(schema)}) USING {fmt} LOCATION '{location}'")
 
