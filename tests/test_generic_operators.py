@@ -64,3 +64,37 @@ def test_field_mapping_rejects_rows_that_do_not_convert(spark):
     rows = good.collect()
     assert len(rows) == 1 and rows[0].q == 1 and rows[0].p == 2.5 and str(rows[0].d) == "2024-01-02 03:04:05"
     assert sorted(r.failed_fields for r in bad.collect()) == ["p,d", "q"]
+
+
+def test_split_fields_by_position(spark):
+    from pyspark.sql import types as T
+    from tablewright.operators.parse import split_fields
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType()),
+                           T.StructField("c", T.DoubleType())])
+    df = inline_table(spark, [("1, x ,2.5",), ("bad,y",), ("3,z,4,extra",)], "line string")
+    got = [tuple(r) for r in split_fields(df, "line", schema).collect()]
+    assert got == [(1, "x", 2.5), (None, "y", None), (3, "z", 4.0)]
+
+
+def test_compose_message_and_geo_point(spark):
+    from tablewright.functions.columns import compose_message, geo_point
+    df = inline_table(spark, [(1, "a", 2.0, 3.0), (2, None, None, 4.0)], "id int, s string, lat double, lon double")
+    msgs = [r.m for r in df.select(compose_message(["id", "s"]).alias("m")).orderBy("m").collect()]
+    assert msgs == [None, "1,a"]
+    g = geo_point(df, "lat", "lon")
+    assert g.columns == ["id", "s", "location"]
+    assert [tuple(r.location) if r.location else None for r in g.orderBy("id").collect()] == [(2.0, 3.0), (None, 4.0)]
+
+
+def test_text_stream_of_lines_parses(spark, scratch):
+    from tablewright.operators.parse import parse_feed
+    from tablewright.streaming.jobs import run_to_files, stream_lines
+    import os
+    os.makedirs(f"{scratch}/in")
+    # made-up feed lines written as a text file
+    with open(f"{scratch}/in/part1.txt", "w") as fh:
+        fh.write("5.1,3.5,1.4,0.2,Flora-alba,2024-03-01 00:00:07\nheader,line\n")
+    parsed = parse_feed(stream_lines(spark, f"{scratch}/in")).where("_valid").drop("_valid")
+    run_to_files(parsed, f"{scratch}/out", f"{scratch}/ckpt")
+    rows = spark.read.parquet(f"{scratch}/out").collect()
+    assert len(rows) == 1 and rows[0].species == "Flora-alba"
