@@ -30,6 +30,11 @@ def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str
     return out
 
 
+def filter_compare(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Rows matching a predicate given as a column expression or as SQL text."""
+    return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
+
+
 def filter_contains(df: DataFrame, col: str, text: str) -> DataFrame:
     """Rows whose ``col`` contains ``text`` (case-sensitive; NULL never matches)."""
     return df.where(F.col(col).contains(text))
@@ -189,6 +194,15 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def top_scored(df: DataFrame, score: str, id_col: str, k: int = 20) -> DataFrame:
+    """The ``k`` rows with the highest score, ties by id ascending, with rank 1..k."""
+    from pyspark.sql import Window
+
+    order = [F.col(score).desc(), F.col(id_col).asc()]
+    return df.orderBy(*order).limit(k).withColumn(
+        "rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
 def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column] | None = None) -> DataFrame:
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 

@@ -98,3 +98,11 @@ def test_text_stream_of_lines_parses(spark, scratch):
     run_to_files(parsed, f"{scratch}/out", f"{scratch}/ckpt")
     rows = spark.read.parquet(f"{scratch}/out").collect()
     assert len(rows) == 1 and rows[0].species == "Flora-alba"
+
+
+def test_filter_compare_and_top_scored(spark):
+    df = inline_table(spark, [(1, 0.5), (2, 0.9), (3, 0.9), (4, 0.1)], "id long, score double")
+    assert R.filter_compare(df, "score >= 0.5").count() == 3
+    assert R.filter_compare(df, F.col("id") == 4).count() == 1
+    top = [(r.rank, r.id) for r in R.top_scored(df, "score", "id", 3).collect()]
+    assert top == [(1, 2), (2, 3), (3, 1)]
