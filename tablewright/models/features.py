@@ -231,6 +231,27 @@ def explained_variance(model: PipelineModel) -> list[float]:
 
 # ------------------------------------------------------------------ splits
 
+# Multiplicative (Fibonacci) hashing modulo 2^53: the multiplier is the odd integer just
+# below 2^53 times the golden-ratio conjugate 0.6180339887498949.
+_HASH_BITS = 53
+_HASH_MULTIPLIER = 5566755282872655
+
+
+def key_uniform(key: str, seed: int, integral: bool) -> Column:
+    """A value in [0, 1) fixed by the key and the seed alone.
+
+    Integer keys are multiplied by the golden-ratio constant modulo 2^53 (exact
+    decimal arithmetic), which spreads ids generated in sequence evenly over
+    [0, 1); other keys are first hashed to a 64-bit integer. The seed shifts
+    the result by a seeded hash.
+    """
+    x = F.col(key).cast("decimal(20,0)") if integral else F.xxhash64(F.col(key)).cast("decimal(20,0)")
+    modulus = F.lit(1 << _HASH_BITS).cast("decimal(20,0)")
+    offset = F.pmod(F.xxhash64(F.lit(seed)), F.lit(1 << _HASH_BITS)).cast("decimal(20,0)")
+    h = F.pmod(x * F.lit(_HASH_MULTIPLIER).cast("decimal(20,0)") + offset, modulus)
+    return h.cast("double") / F.lit(float(1 << _HASH_BITS))
+
+
 def keyed_split(df: DataFrame, key: str, weights: Sequence[float] = (0.8, 0.2), seed: int = 142,
                 names: Sequence[str] = ("train", "test")) -> DataFrame:
     """Add ``split``: a side chosen from a seeded hash of the key alone.
@@ -243,7 +264,8 @@ def keyed_split(df: DataFrame, key: str, weights: Sequence[float] = (0.8, 0.2),
     for w in weights:
         acc += w / total
         bounds.append(acc)
-    u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+    integral = isinstance(df.schema[key].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
+    u = key_uniform(key, seed, integral)
     expr = F.lit(names[-1])
     for b, n in reversed(list(zip(bounds[:-1], names[:-1]))):
         expr = F.when(u < F.lit(b), F.lit(n)).otherwise(expr)

@@ -106,3 +106,13 @@ def test_filter_compare_and_top_scored(spark):
     assert R.filter_compare(df, F.col("id") == 4).count() == 1
     top = [(r.rank, r.id) for r in R.top_scored(df, "score", "id", 3).collect()]
     assert top == [(1, 2), (2, 3), (3, 1)]
+
+
+def test_keyed_split_on_text_keys(spark):
+    from tablewright.models.features import keyed_split
+    df = spark.range(5000).select(F.concat(F.lit("acct-"), F.col("id").cast("string")).alias("k"))
+    a = {r.k: r.split for r in keyed_split(df, "k").collect()}
+    b = {r.k: r.split for r in keyed_split(df.repartition(3), "k").collect()}
+    assert a == b
+    share = sum(v == "test" for v in a.values()) / len(a)
+    assert abs(share - 0.2) < 0.03
