@@ -18,25 +18,30 @@ CATEGORY_COLUMNS = ["children_in_hh", "handset_web_capable", "homeownership", "c
 
 
 def churn_null_profile(spark: SparkSession, tables: str, empty_is_null: bool = True) -> DataFrame:
+    """Missing values of every churn column (empty strings count on text columns)."""
     return null_profile(read_table(spark, tables, "churn_accounts"), empty_is_null).select(
         "position", "column_name", "missing", "has_missing")
 
 
 def churn_cardinality_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct values of every churn column, NULL counting as one."""
     return cardinality_profile(read_table(spark, tables, "churn_accounts")).select(
         "column_name", "distinct_values")
 
 
 def churn_value_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Frequencies of every category value and of the label, largest first."""
     return ordered_value_counts(read_table(spark, tables, "churn_accounts"),
                                 CATEGORY_COLUMNS + ["churn"])
 
 
 def churn_column_moments(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean, population variance and deviation of each usage column."""
     return column_moments(read_table(spark, tables, "churn_accounts"), USAGE_COLUMNS)
 
 
 def churn_column_covariance(spark: SparkSession, tables: str) -> DataFrame:
+    """Population covariance of every pair of usage columns."""
     return column_covariance(read_table(spark, tables, "churn_accounts"), USAGE_COLUMNS)
 
 

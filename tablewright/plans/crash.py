@@ -25,10 +25,12 @@ def casualty_totals(crashes: DataFrame) -> DataFrame:
 
 
 def crash_borough_zip_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per borough (NULL included), the exact number of distinct zip codes."""
     return borough_zip_counts(read_table(spark, tables, "crash_reports"))
 
 
 def crash_casualty_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per non-NULL borough, persons injured and killed."""
     return casualty_totals(read_table(spark, tables, "crash_reports"))
 
 

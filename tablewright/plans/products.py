@@ -14,6 +14,7 @@ SOURCE_FIELDS = ["product_name", "product_description", "product_price", "produc
 
 def product_edge_ngrams(spark: SparkSession, tables: str, min_gram: int = 2,
                         max_gram: int = 10) -> DataFrame:
+    """Folded word prefixes of product names for type-ahead search."""
     return prefix_terms(read_table(spark, tables, "products"), "product_id", "product_name",
                         min_gram, max_gram)
 

@@ -57,18 +57,22 @@ def country_customers_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 # ------------------------------------------------------------- table jobs
 
 def retail_top_stock_revenue(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """Twenty stock codes with the highest net revenue, cancellations netted out."""
     return top_stock_revenue(read_table(spark, tables, "retail_lines"), k)
 
 
 def retail_cancellation_by_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Per country: invoices, cancelled invoices and their share."""
     return cancellation_by_country(read_table(spark, tables, "retail_lines"))
 
 
 def retail_column_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Name, type and non-NULL count of every invoice-line column."""
     return column_summary(read_table(spark, tables, "retail_lines"))
 
 
 def retail_country_customers_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Per country, an approximate distinct count of customers."""
     return country_customers_approx(read_table(spark, tables, "retail_lines"))
 
 

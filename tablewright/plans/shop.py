@@ -80,27 +80,32 @@ def daily_sales(orders: DataFrame, lines: DataFrame, calendar: DataFrame,
 
 def cancelled_top_products(spark: SparkSession, tables: str, status: str = "CANCELED",
                            k: int = 10) -> DataFrame:
+    """Ten product names with the largest exact subtotal among orders whose status contains ``status``."""
     return top_products(read_table(spark, tables, "shop_orders"),
                         read_table(spark, tables, "order_lines"),
                         read_table(spark, tables, "products"), status, k)
 
 
 def order_status_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per order status as stored: number of orders and 64-bit sum of their ids."""
     return status_totals(read_table(spark, tables, "shop_orders"))
 
 
 def order_line_enrichment(spark: SparkSession, tables: str) -> DataFrame:
+    """Every order line with its order and its product (the shop reports' input)."""
     return enrich_order_lines(read_table(spark, tables, "shop_orders"),
                               read_table(spark, tables, "order_lines"),
                               read_table(spark, tables, "products"))
 
 
 def order_date_features_job(spark: SparkSession, tables: str, country: str = "TR") -> DataFrame:
+    """Year, month, day of week and holiday flag of each order's UTC date."""
     return order_date_features(read_table(spark, tables, "shop_orders"),
                                f"{tables.rstrip('/')}/public_holidays.parquet", country)
 
 
 def daily_sales_features(spark: SparkSession, tables: str, country: str = "TR") -> DataFrame:
+    """Daily orders, units and revenue with calendar features (forecasting input)."""
     return daily_sales(read_table(spark, tables, "shop_orders"),
                        read_table(spark, tables, "order_lines"),
                        read_table(spark, tables, "public_holidays"), country)
