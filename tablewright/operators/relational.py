@@ -124,6 +124,19 @@ def join_aggregates(df: DataFrame, key: str, a: str, b: str,
                  F.sum(F.col(b).cast("long")).alias(b_name or b)))
 
 
+def attach_statistics(rows: DataFrame, statistics: DataFrame, keys: str | Sequence[str],
+                      most_rows: int = 100_000) -> DataFrame:
+    """Left-join a table with one row per key.
+
+    The statistics are computed and counted first. Up to ``most_rows`` of them are
+    broadcast, so the rows are never shuffled on a few hot keys; more are joined by a
+    shuffle, in which keys are many and adaptive execution splits the hot ones.
+    """
+    statistics = statistics.persist()
+    small = statistics.limit(most_rows + 1).count() <= most_rows
+    return rows.join(F.broadcast(statistics) if small else statistics, _cols(keys), "left")
+
+
 def attach_group_stats(df: DataFrame, keys: str | Sequence[str], col: str,
                        prefix: str = "") -> DataFrame:
     """Put each group's mean, sample deviation, min and max of ``col`` on its rows.

@@ -69,3 +69,13 @@ def source_tag(tables: str) -> str:
     """A short stable tag of an input folder, for names of tables derived from it."""
     path = tables if "://" in tables or tables.startswith("file:") else os.path.abspath(tables)
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:10]
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared storage and read it back.
+
+    Later jobs start from the files, so a lost executor costs no recomputation.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
