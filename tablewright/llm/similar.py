@@ -22,7 +22,7 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.words import mix, shingle_set, slices, word_hashes
 from tablewright.storage import stored
 
-COORDINATES = 64
+COORDINATES = 256
 LEAF = 32
 GROWTH = 1.5  # a size class ends where the sets are this much larger than where it begins
 
@@ -40,12 +40,14 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     Sets of sizes a <= b that similar differ in at most a * (100 - percent) / percent
     shingles. The smaller one's size class therefore fixes the number of groups, and a
     set that could be the larger partner of the class below has that class's keys too.
+    With some groups to spare, more groups agree than a set has empty ones, so empty groups,
+    which tell nothing, get no key; only a set with more of them than that keeps their keys.
     """
     n = len(shingles)
     if not n:
         return np.zeros(0, np.uint64)
     own = int(math.log(n) / math.log(GROWTH) + 1e-9)
-    sums = np.concatenate([[0], np.cumsum(mix(shingles), dtype=np.uint64)]).astype(np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(mix(shingles), dtype=np.uint64))
     out = []
     for size_class in range(own + 1, -1, -1):
         low, high = math.ceil(GROWTH**size_class - 1e-6), math.ceil(GROWTH**(size_class + 1) - 1e-6) - 1
@@ -53,11 +55,15 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             continue
         if n > high and n * percent > 100 * high:
             break
-        groups = high * (100 - percent) // percent + 1
-        total = sums[group_ends(shingles, groups)]
-        content = total - np.concatenate([[np.uint64(0)], total[:-1]])
-        place = np.arange(groups, dtype=np.uint64) + np.uint64((size_class + 2) << 40)
-        out.append(mix(content + mix(place)))
+        needed = high * (100 - percent) // percent + 1
+        spare = 2 + math.ceil(1.3 * needed * math.exp(-percent / (100 - percent) / GROWTH)) if needed > 1 else 0
+        ends = group_ends(shingles, needed + spare)
+        total = sums[ends]
+        content = np.diff(total, prepend=np.uint64(0))
+        place = np.arange(needed + spare, dtype=np.uint64) + np.uint64((size_class + 2) << 40)
+        filled = np.diff(ends, prepend=0) > 0
+        keys = mix(content + mix(place))
+        out.append(keys[filled] if (~filled).sum() <= spare else keys)
     return np.concatenate(out)
 
 
@@ -121,19 +127,19 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
             for part in slices(batch, "text"):
                 hashes, bounds = word_hashes(part["text"])
                 sets = [shingle_set(hashes[a:b], words) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                counts = [np.diff(group_ends(s, COORDINATES), prepend=0).astype(np.int32) for s in sets]
+                counts = [np.diff(group_ends(s, COORDINATES), prepend=0).clip(max=32767).astype(np.int16) for s in sets]
                 yield pa.RecordBatch.from_pydict({
                     "set_key": part["set_key"], "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                    "counts": pa.array(counts, pa.list_(pa.int32()))})
+                    "counts": pa.array(counts, pa.list_(pa.int16()))})
 
-    return texts.select("set_key", "text").mapInArrow(run, "set_key long, shingles array<long>, counts array<int>")
+    return texts.select("set_key", "text").mapInArrow(run, "set_key long, shingles array<long>, counts array<smallint>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that are as similar as asked, by bound and then by whole sets."""
     counts = lambda x: sets.select(F.col("set_key").alias(x), F.col("counts").alias(f"c{x}"))
     whole = lambda x: sets.select(F.col("set_key").alias(x), F.col("shingles").alias(f"s{x}"))
-    total = lambda x: F.aggregate(x, F.lit(0), lambda s, v: s + v)
+    total = lambda x: F.aggregate(x, F.lit(0), lambda s, v: s + v.cast("int"))
     most = total(F.zip_with("ca", "cb", lambda x, y: F.least(x, y)))
     possible = most * (100 + percent) >= percent * (total(F.col("ca")) + total(F.col("cb")))
     near = pairs.join(counts("a"), "a").join(counts("b"), "b").where(possible).select("a", "b")
@@ -142,11 +148,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.join(whole("a"), "a").join(whole("b"), "b").where(similar).select("a", "b")
 
 
-def _unsettled(stars: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, block: int = 2048) -> DataFrame:
+def _unsettled(stars: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, block: int = 2048,
+               task_rows: int = 10_000) -> DataFrame:
     """Pairs that met under a key, aren't connected yet and pass the R-tree's bound.
 
     Keys under which the same sets meet are searched once. More than ``block`` sets under a
-    key are searched block against block, each pair of blocks in a task of its own.
+    key are searched block against block. A task gets whole pairs of blocks, about
+    ``task_rows`` rows in all.
     """
     root = lambda x: roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root"))
     tied = stars.join(root("a"), "a", "left").join(root("b"), "b", "left").select(
@@ -154,23 +162,31 @@ def _unsettled(stars: DataFrame, roots: DataFrame, sets: DataFrame, percent: int
     groups = (tied.groupBy("key").agg(F.count("*").alias("n"), F.max(F.col("a_root") != F.col("b_root")).alias("open"),
                                       F.bit_xor(F.xxhash64("b")).alias("same"))
               .where("open AND n > 1").groupBy("n", "same").agg(F.min("key").alias("key")))
-    blocks = F.ceil(F.col("n") / block).cast("int")
-    dealt = (tied.join(groups, "key").select("key", F.col("b").alias("set_key"), F.col("b_root").alias("root"), blocks.alias("of"))
+    groups = stored(groups.select("key", F.ceil(F.col("n") / block).cast("int").alias("of"), "n"), "similar_groups")
+    tasks = 1 + (groups.agg(F.sum(F.col("n") * F.col("of"))).first()[0] or 0) // task_rows
+    dealt = (tied.join(groups, "key").select("key", F.col("b").alias("set_key"), F.col("b_root").alias("root"), "of")
              .withColumn("mine", F.pmod(F.xxhash64("set_key"), F.col("of")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("of") - 1)))
              .withColumn("i", F.least("mine", "other")).withColumn("j", F.greatest("mine", "other"))
+             .withColumn("task", F.pmod(F.xxhash64("key", "i", "j"), F.lit(tasks)))
              .join(sets.select("set_key", "counts"), "set_key"))
 
-    def search(cell: pd.DataFrame) -> pd.DataFrame:
-        left, right = cell[cell["mine"] == cell["i"].iloc[0]], cell[cell["mine"] == cell["j"].iloc[0]]
-        if left.empty or right.empty:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        i, j = pairs_in_tree(np.stack(left["counts"]), np.stack(right["counts"]), percent)
-        a, b = left["set_key"].to_numpy()[i], right["set_key"].to_numpy()[j]
-        apart = (left["root"].to_numpy()[i] != right["root"].to_numpy()[j]) & (a != b)
-        return pd.DataFrame({"a": np.minimum(a, b)[apart], "b": np.maximum(a, b)[apart]}).drop_duplicates()
-
-    return dealt.groupBy("key", "i", "j").applyInPandas(search, "a long, b long").distinct()
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["key", "i", "j"], ignore_index=True)
+        counts, names, root = np.stack(rows["counts"]).astype(np.int32), rows["set_key"].to_numpy(), rows["root"].to_numpy()
+        mine, cell = rows["mine"].to_numpy(), rows[["key", "i", "j"]].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], (cell[1:] != cell[:-1]).any(axis=1)]))
+        found = [np.zeros((0, 2), np.int64)]
+        for a, b in zip(starts, [*starts[1:], len(rows)], strict=True):
+            left, right = a + np.flatnonzero(mine[a:b] == cell[a, 1]), a + np.flatnonzero(mine[a:b] == cell[a, 2])
+            if len(left) and len(right) and (root[a:b] != root[a]).any():
+                i, j = pairs_in_tree(counts[left], counts[right], percent)
+                i, j = left[i], right[j]
+                apart = root[i] != root[j]
+                found.append(np.sort(np.stack([names[i], names[j]], axis=1)[apart], axis=1))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
+
+    return dealt.groupBy("task").applyInPandas(search, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
