@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (PCA, OneHotEncoder, SQLTransformer, StandardScaler,
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,7 +55,10 @@ def vector_as_array(col: str | Column) -> Column:
 
 @dataclass
 class Standardizer:
-    """Centre and scale by the population mean and deviation; keeps the fitted values."""
+    """Centre and scale by the population mean and deviation; keeps the fitted values.
+
+    A constant column is centred only, so it becomes 0.
+    """
 
     means: dict[str, float]
     deviations: dict[str, float]
@@ -73,9 +76,20 @@ class Standardizer:
                   names: dict[str, str] | None = None) -> DataFrame:
         names = names or {}
         return df.withColumns({
-            names.get(c, f"{prefix}{c}"): (F.col(c).cast("double") - F.lit(m)) / F.lit(self.deviations[c])
+            names.get(c, f"{prefix}{c}"): (F.col(c).cast("double") - F.lit(m)) / F.lit(self.deviations[c] or 1.0)
             for c, m in self.means.items()})
 
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write the fitted values as a table, one row per column."""
+        rows = [(c, m, self.deviations[c]) for c, m in self.means.items()]
+        spark.createDataFrame(rows, "name string, mean double, deviation double").write.parquet(path)
+        return path
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Standardizer":
+        rows = spark.read.parquet(path).collect()
+        return cls({r["name"]: r["mean"] for r in rows}, {r["name"]: r["deviation"] for r in rows})
+
     def inverse(self, col: Column | str, name: str) -> Column:
         """Map a standardised value of column ``name`` back to original units."""
         c = F.col(col) if isinstance(col, str) else col

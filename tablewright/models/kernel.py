@@ -11,8 +11,8 @@ on z is then fitted to the epsilon-insensitive loss
 Every pass over the data happens on the executors: each partition turns its
 rows into features and returns partial sums (Gram matrix, gradient, loss),
 which are combined by a grouped sum; only D-sized vectors reach the driver.
-The fit starts from the ridge solution and refines it by full-batch
-subgradient steps, keeping the best iterate.
+The fit starts from the ridge solution. Subgradient steps, scaled by the Gram
+matrix, lower the loss until three in a row gain less than ``tolerance`` of it.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ class FourierSVR:
     weights: np.ndarray  # (D,)
     bias: float
     features: list[str]
+    loss: float = 0.0  # the value of the expression above
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         return _features(x, self.w_proj, self.b_proj) @ self.weights + self.bias
@@ -58,7 +59,7 @@ def _sum_slots(df: DataFrame, size: int) -> np.ndarray:
 
 def fit_fourier_svr(df: DataFrame, features: Sequence[str], label: str, gamma: float,
                     c: float = 1.0, epsilon: float = 0.1, components: int = 200,
-                    iterations: int = 60, seed: int = 42) -> FourierSVR:
+                    tolerance: float = 1e-3, seed: int = 42) -> FourierSVR:
     feats = list(features)
     d = len(feats)
     rng = np.random.default_rng(seed)
@@ -107,14 +108,17 @@ def fit_fourier_svr(df: DataFrame, features: Sequence[str], label: str, gamma: f
         objective = 0.5 * float(w @ w) + c * out[k]
         return grad, objective
 
-    best, best_obj = theta.copy(), None
-    lr = 1.0 / max(n, 1.0)
-    for t in range(iterations):
-        grad, obj = step(theta)
-        if best_obj is None or obj < best_obj:
-            best, best_obj = theta.copy(), obj
-        theta = theta - (lr / np.sqrt(t + 1.0)) * grad
-    return FourierSVR(w_proj, b_proj, best[:-1], float(best[-1]), feats)
+    slope, loss = step(theta)
+    rate, small = 1.0 / max(n, 1.0), 0
+    while small < 3 and rate > 1e-12:
+        trial = theta - rate * np.linalg.solve((a + reg) / max(n, 1.0), slope)
+        new_slope, new_loss = step(trial)
+        if new_loss < loss:
+            small = small + 1 if loss - new_loss < tolerance * loss else 0
+            theta, slope, loss, rate = trial, new_slope, new_loss, rate * 1.5
+        else:
+            rate /= 4
+    return FourierSVR(w_proj, b_proj, theta[:-1], float(theta[-1]), feats, loss)
 
 
 def predict_fourier_svr(df: DataFrame, model: FourierSVR, out: str = "prediction") -> DataFrame:

@@ -94,9 +94,10 @@ def validate_requests(requests: DataFrame, body_col: str = "body",
     """
     schema = T.StructType([T.StructField(src, T.StringType()) for src, _ in fields]
                           + [T.StructField("_corrupt_record", T.StringType())])
-    obj = F.when(F.ltrim(F.col(body_col)).startswith("{"),
-                 F.from_json(F.col(body_col), schema,
-                             {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}))
+    alone = F.try_parse_json(F.concat(F.lit("["), body_col, F.lit("]")))  # anything after the object breaks or lengthens the array
+    whole = F.col(body_col).rlike(r"^\s*\{") & alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    obj = F.when(whole, F.from_json(F.trim(F.translate(F.col(body_col), "\r\n\t", "   ")), schema, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}))
     values = {dst: as_decimal_number(obj.getField(src)) for src, dst in fields}
     ok = obj.getField("_corrupt_record").isNull()
     for v in values.values():

@@ -146,7 +146,7 @@ def attach_group_stats(df: DataFrame, keys: str | Sequence[str], col: str,
     """
     keys = _cols(keys)
     stats = group_stats(df, keys, col, prefix)
-    return df.join(stats, keys, "left")
+    return attach_statistics(df, stats, keys)
 
 
 # ----------------------------------------------------------------- aggregates

@@ -8,7 +8,6 @@ A request is valid when its JSON body holds numeric ``TV``, ``Radio`` and
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tablewright.models.features import Standardizer
 from tablewright.models.kernel import fit_fourier_svr, predict_fourier_svr
+from tablewright.models.metrics import regression_metrics
 from tablewright.models.scoring import (LinearFormula, load_model, save_model,
                                         score_external_model, score_with_saved_model)
 from tablewright.operators.parse import validate_requests
-from tablewright.storage import read_table, remember, remembered, result_key, run_dir
+from tablewright.storage import read_table, run_dir
 
 BUDGETS = ["tv", "radio", "newspaper"]
 
@@ -50,31 +50,10 @@ def forest_pipeline(trees: int = 200, seed: int = 42, max_depth: int = 5) -> Pip
 
 
 def fit_forest(spark: SparkSession, tables: str, trees: int = 200) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """Fit the forest on 67% of the labelled valid requests (seed 42); the fitted model is
-    kept for the save/load and scoring jobs of the same application."""
-    train, test = labelled_requests(spark, tables).randomSplit([0.67, 0.33], seed=42)
-    model = forest_pipeline(trees).fit(train)
-    _FITTED[result_key(spark, "ad_forest", tables, trees)] = model
-    return model, train, test
-
-
-_FITTED: dict[tuple, PipelineModel] = {}
-
-
-def fitted_forest(spark: SparkSession, tables: str, trees: int = 200) -> PipelineModel:
-    """The forest fitted by the regression job in this application, or a new fit."""
-    model = _FITTED.get(result_key(spark, "ad_forest", tables, trees))
-    return model if model is not None else fit_forest(spark, tables, trees)[0]
-
-
-def saved_forest(spark: SparkSession, tables: str, trees: int = 200) -> str:
-    """Path of the forest saved by the save/load job in this application, or a new save."""
-    key = result_key(spark, "ad_forest_saved", tables, trees)
-    path = remembered(key)
-    if path is None:
-        path = remember(key, save_model(fitted_forest(spark, tables, trees),
-                                        f"{run_dir(spark, 'ad_model')}/model"))
-    return path
+    """The forest fitted on 67% of the labelled valid requests (seed 42), and both parts of the split."""
+    labelled = labelled_requests(spark, tables).select("request_id", *BUDGETS, "units_sold")
+    train, test = (part.persist() for part in labelled.randomSplit([0.67, 0.33], seed=42))
+    return forest_pipeline(trees).fit(train), train, test
 
 
 # --------------------------------------------------------------- table jobs
@@ -89,10 +68,15 @@ def ad_request_validation(spark: SparkSession, tables: str, rejects: str | None
     return checked.select("request_id", "status", *BUDGETS)
 
 
-def ad_standardize(spark: SparkSession, tables: str) -> DataFrame:
-    """z-scores of budgets and sales over the labelled valid requests (population form)."""
+def ad_standardize(spark: SparkSession, tables: str, fitted: str | None = None) -> DataFrame:
+    """z-scores of budgets and sales over the labelled valid requests (population form).
+
+    The means and deviations are written to ``fitted`` (a new folder unless given), from
+    where ``Standardizer.load`` reads them to map predictions back.
+    """
     rows = labelled_requests(spark, tables)
     scaler = Standardizer.fit(rows, BUDGETS + ["units_sold"])
+    scaler.save(spark, fitted or f"{run_dir(spark, 'ad_standardize')}/fitted")
     return scaler.transform(rows, names={"tv": "z_tv", "radio": "z_radio",
                                          "newspaper": "z_newspaper", "units_sold": "z_units"}).select(
         "request_id", "z_tv", "z_radio", "z_newspaper", "z_units")
@@ -101,21 +85,15 @@ def ad_standardize(spark: SparkSession, tables: str) -> DataFrame:
 def ad_forest_regression(spark: SparkSession, tables: str, trees: int = 200) -> DataFrame:
     """Held-out RMSE and R² of the forest on a 67/33 split (seed 42)."""
     model, train, test = fit_forest(spark, tables, trees)
-    pred = model.transform(test)
-    ev = RegressionEvaluator(labelCol="units_sold", predictionCol="prediction")
-    rmse = ev.setMetricName("rmse").evaluate(pred)
-    r2 = ev.setMetricName("r2").evaluate(pred)
-    return spark.createDataFrame([(train.count(), test.count(), float(rmse), float(r2))],
-                                 "train_rows bigint, test_rows bigint, rmse double, r2 double")
+    scores = regression_metrics(model.transform(test), "units_sold").withColumnRenamed("rows", "test_rows")
+    return scores.select(F.lit(train.count()).alias("train_rows"), "test_rows", "rmse", "r2")
 
 
 def ad_model_roundtrip(spark: SparkSession, tables: str, path: str | None = None,
                        trees: int = 200) -> DataFrame:
     """Predictions of the fitted forest and of its saved-and-reloaded copy on every valid request."""
-    model = fitted_forest(spark, tables, trees)
+    model = fit_forest(spark, tables, trees)[0]
     target = save_model(model, path or f"{run_dir(spark, 'ad_model')}/model")
-    if path is None:
-        remember(result_key(spark, "ad_forest_saved", tables, trees), target)
     loaded = load_model(target)
     valid = valid_requests(spark, tables).select("request_id", *BUDGETS)
     before = model.transform(valid).withColumnRenamed("prediction", "prediction_before").drop("features")
@@ -127,12 +105,11 @@ def ad_request_scoring(spark: SparkSession, tables: str, model_path: str | None
                        rejects: str | None = None, trees: int = 200) -> DataFrame:
     """Score every valid request (labelled or not) with a saved pipeline, loaded once.
 
-    Without ``model_path`` the forest saved by the save/load job in this
-    application is used (fitted and saved first if there is none). Rejected
-    requests go to the reject folder.
+    Without ``model_path`` the forest is fitted and saved first. Rejected requests go to
+    the reject folder.
     """
     if model_path is None:
-        model_path = saved_forest(spark, tables, trees)
+        model_path = save_model(fit_forest(spark, tables, trees)[0], f"{run_dir(spark, 'ad_model')}/model")
     checked = checked_requests(spark, tables)
     target = rejects or f"{run_dir(spark, 'ad_request_scoring')}/rejects"
     checked.where(F.col("status") == "rejected").select("request_id", "received_at", "body") \
@@ -149,8 +126,7 @@ def ad_external_model_scoring(spark: SparkSession, tables: str, model=EXAMPLE_LI
     return out.select("request_id", F.col("prediction").cast("double"))
 
 
-def ad_kernel_regression(spark: SparkSession, tables: str, components: int = 200,
-                         iterations: int = 30) -> DataFrame:
+def ad_kernel_regression(spark: SparkSession, tables: str, components: int = 200) -> DataFrame:
     """RBF epsilon-insensitive regression (C = 1, epsilon = 0.1, gamma = 1/3) on standardised
     budgets and sales; the scalers are fitted on the training rows once and the test
     predictions are mapped back to units sold."""
@@ -159,7 +135,7 @@ def ad_kernel_regression(spark: SparkSession, tables: str, components: int = 200
     scaler = Standardizer.fit(train, cols)
     z_train = scaler.transform(train, prefix="z_").persist()
     model = fit_fourier_svr(z_train, [f"z_{c}" for c in BUDGETS], "z_units_sold", gamma=1.0 / 3,
-                            c=1.0, epsilon=0.1, components=components, iterations=iterations)
+                            c=1.0, epsilon=0.1, components=components)
     z_train.unpersist()
     scored = predict_fourier_svr(scaler.transform(test, prefix="z_"), model, out="z_prediction")
     return scored.select("request_id", "units_sold",

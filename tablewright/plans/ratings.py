@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 from tablewright.storage import checkpoint_root, read_table
 
 
-def als(rank: int = 14, iterations: int = 20, reg: float = 0.19, seed: int = 142) -> ALS:
-    return ALS(rank=rank, maxIter=iterations, regParam=reg, nonnegative=True, coldStartStrategy="drop",
+def als(rank: int = 14, iterations: int = 20, reg: float = 0.19, seed: int = 142, blocks: int = 10) -> ALS:
+    return ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=rank, maxIter=iterations, regParam=reg, nonnegative=True, coldStartStrategy="drop",
                userCol="user_id", itemCol="movie_id", ratingCol="rating", seed=seed,
                checkpointInterval=5)
 
 
+def rating_blocks(spark: SparkSession) -> int:
+    """Blocks of users and of films: as many as the cluster runs tasks at a time, 10 at least."""
+    return max(10, spark.sparkContext.defaultParallelism)
+
+
 def _ratings(spark: SparkSession, tables: str) -> DataFrame:
     checkpoint_root(spark)
     return read_table(spark, tables, "film_ratings").select("user_id", "movie_id", "rating")
@@ -31,7 +36,7 @@ def _ratings(spark: SparkSession, tables: str) -> DataFrame:
 def rating_als_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Predictions for the 20% held-out ratings whose user and film occur in training."""
     train, test = _ratings(spark, tables).randomSplit([0.8, 0.2], seed=142)
-    model = als().fit(train)
+    model = als(blocks=rating_blocks(spark)).fit(train)
     return model.transform(test).select("user_id", "movie_id", "rating",
                                         F.col("prediction").cast("double"))
 
@@ -40,7 +45,7 @@ def rating_als_holdout_tuning(spark: SparkSession, tables: str, grid=((14, 0.19)
     """Pick (rank, regularisation) on a 75/25 validation split of the training part;
     report the chosen model's RMSE on the test part (cold-start rows dropped)."""
     train, test = _ratings(spark, tables).randomSplit([0.8, 0.2], seed=142)
-    est = als()
+    est = als(blocks=rating_blocks(spark))
     builder = ParamGridBuilder()
     maps = [{est.rank: r, est.regParam: g} for r, g in grid]
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")

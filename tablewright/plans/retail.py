@@ -125,3 +125,42 @@ RETAIL_COUNTRY_CUSTOMERS_EXACT_SQL = """
 SELECT country, COUNT(DISTINCT customer_id)::DOUBLE AS customers_exact
 FROM retail_lines GROUP BY country
 """
+
+
+def retail_basket_pairs(spark: SparkSession, tables: str, least_support: float = 0.01) -> DataFrame:
+    """Ordered pairs of stock codes bought together in at least ``least_support`` of all baskets.
+
+    A basket is the distinct codes of one invoice that isn't cancelled. Only codes that
+    reach the support alone can reach it in a pair, so at most ``1 / least_support`` times the
+    mean basket size of them take part, and each basket pairs its own few with each other.
+    """
+    lines = read_table(spark, tables, "retail_lines").where(~F.col("invoice_no").startswith("C"))
+    items = lines.select("invoice_no", "stock_code").distinct()
+    total = items.select("invoice_no").distinct().count()
+    common = items.groupBy("stock_code").agg(F.count("*").alias("n")).where(F.col("n") >= least_support * total)
+    baskets = (items.join(common.select("stock_code"), "stock_code").groupBy("invoice_no")
+               .agg(F.collect_list("stock_code").alias("codes")).where(F.size("codes") > 1))
+    pairs = (baskets.select("codes", F.explode("codes").alias("stock_code"))
+             .select("stock_code", F.explode("codes").alias("other_code")).where("stock_code <> other_code")
+             .groupBy("stock_code", "other_code").agg(F.count("*").alias("baskets"))
+             .where(F.col("baskets") >= least_support * total))
+    other = common.select(F.col("stock_code").alias("other_code"), F.col("n").alias("m"))
+    return pairs.join(common, "stock_code").join(other, "other_code").select(
+        "stock_code", "other_code", "baskets", (F.col("baskets") / total).alias("support"),
+        (F.col("baskets") / F.col("n")).alias("confidence"),
+        (F.col("baskets") / F.col("n") / (F.col("m") / total)).alias("lift"))
+
+
+RETAIL_BASKET_PAIRS_SQL = """
+WITH i AS (SELECT DISTINCT invoice_no, stock_code FROM retail_lines WHERE NOT starts_with(invoice_no, 'C')),
+t AS (SELECT COUNT(DISTINCT invoice_no) AS total FROM i),
+c AS (SELECT stock_code, COUNT(*) AS n FROM i GROUP BY 1),
+p AS (
+  SELECT a.stock_code, b.stock_code AS other_code, COUNT(*) AS baskets
+  FROM i a JOIN i b ON a.invoice_no = b.invoice_no AND a.stock_code <> b.stock_code GROUP BY 1, 2
+)
+SELECT p.stock_code, other_code, baskets, baskets / total AS support, baskets / c.n AS confidence,
+       baskets / c.n / (d.n / total) AS lift
+FROM p JOIN c ON c.stock_code = p.stock_code JOIN c d ON d.stock_code = other_code, t
+WHERE baskets >= 0.01 * total
+"""

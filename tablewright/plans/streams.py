@@ -22,51 +22,51 @@ def _dirs(spark: SparkSession, job: str, target: str | None, checkpoint: str | N
 
 
 def feed_species_window_counts(spark: SparkSession, tables: str, target: str | None = None,
-                               checkpoint: str | None = None, size: str = "7 seconds",
+                               checkpoint: str | None = None, files_per_batch: int = 1000, size: str = "7 seconds",
                                watermark: str = "15 minutes") -> DataFrame:
     """Valid feed lines per species in tumbling event-time windows; closed windows are
     emitted by the stream, the ones still open when the input ends are read from state."""
     target, checkpoint = _dirs(spark, "feed_species_window_counts", target, checkpoint)
-    feed = parsed_feed(stream_table(spark, tables, "feed_lines"))
+    feed = parsed_feed(stream_table(spark, tables, "feed_lines", max_files_per_trigger=files_per_batch))
     run_to_files(windowed_counts(feed, "event_time", "species", size, watermark), target, checkpoint)
     return closed_and_open_windows(spark, target, checkpoint, "species", "count")
 
 
 def feed_processing_time_counts(spark: SparkSession, tables: str, target: str | None = None,
-                                checkpoint: str | None = None, size: str = "7 seconds") -> DataFrame:
+                                checkpoint: str | None = None, files_per_batch: int = 1000, size: str = "7 seconds") -> DataFrame:
     """Feed lines per species in windows of arrival time (the micro-batch clock),
     ignoring the record's own timestamp."""
     target, checkpoint = _dirs(spark, "feed_processing_time_counts", target, checkpoint)
-    feed = parsed_feed(stream_table(spark, tables, "feed_lines"))
+    feed = parsed_feed(stream_table(spark, tables, "feed_lines", max_files_per_trigger=files_per_batch))
     run_to_files(windowed_counts(feed, F.current_timestamp(), "species", size, "0 seconds"),
                  target, checkpoint)
     return closed_and_open_windows(spark, target, checkpoint, "species", "count")
 
 
 def feed_stream_file_sink(spark: SparkSession, tables: str, target: str | None = None,
-                          checkpoint: str | None = None) -> DataFrame:
+                          checkpoint: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """Parsed feed records written continuously to a file folder; returns its contents."""
     target, checkpoint = _dirs(spark, "feed_stream_file_sink", target, checkpoint)
-    run_to_files(parsed_feed(stream_table(spark, tables, "feed_lines")), target, checkpoint)
+    run_to_files(parsed_feed(stream_table(spark, tables, "feed_lines", max_files_per_trigger=files_per_batch)), target, checkpoint)
     return spark.read.parquet(target)
 
 
 def message_routing(spark: SparkSession, tables: str, target: str | None = None,
-                    checkpoint: str | None = None) -> DataFrame:
+                    checkpoint: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """Messages routed to the outlier and normal topics, one write per micro-batch for
     both (the sink is partitioned by topic); returns what was delivered."""
     target, checkpoint = _dirs(spark, "message_routing", target, checkpoint)
-    routed = route_messages(stream_table(spark, tables, "topic_messages"))
+    routed = route_messages(stream_table(spark, tables, "topic_messages", max_files_per_trigger=files_per_batch))
     run_to_files(routed.drop("timestamp"), target, checkpoint, partition_by=["topic"])
     return spark.read.parquet(target).select("topic", "value", "partition", "offset")
 
 
 def message_label_window_counts(spark: SparkSession, tables: str, target: str | None = None,
-                                checkpoint: str | None = None, size: str = "1 minute",
+                                checkpoint: str | None = None, files_per_batch: int = 1000, size: str = "1 minute",
                                 watermark: str = "5 minutes") -> DataFrame:
     """Routed messages per target topic in one-minute event-time windows."""
     target, checkpoint = _dirs(spark, "message_label_window_counts", target, checkpoint)
-    routed = route_messages(stream_table(spark, tables, "topic_messages"))
+    routed = route_messages(stream_table(spark, tables, "topic_messages", max_files_per_trigger=files_per_batch))
     counts = windowed_counts(routed, "timestamp", "topic", size, watermark, out="messages")
     run_to_files(counts, target, checkpoint)
     return closed_and_open_windows(spark, target, checkpoint, "topic", "messages")

@@ -24,7 +24,7 @@ def to_documents(df: DataFrame, id_col: str | None = None) -> DataFrame:
 def document_sink(df: DataFrame, target: str, fmt: str = "json", mode: str = "append",
                   options: dict[str, str] | None = None) -> None:
     """Append (or write with ``mode``) one document per row to a collection."""
-    opts = {**JSON_TIMESTAMPS, **(options or {})} if fmt == "json" else dict(options or {})
+    opts = {**JSON_TIMESTAMPS, "ignoreNullFields": "false", **(options or {})} if fmt == "json" else dict(options or {})
     df.write.format(fmt).options(**opts).mode(mode).save(target)
 
 

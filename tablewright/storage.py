@@ -47,24 +47,6 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
-_RESULTS: dict[tuple, str] = {}
-
-
-def result_key(spark: SparkSession, job: str, tables: str, *params) -> tuple:
-    """Identify one job's output within this Spark application."""
-    return (spark.sparkContext.applicationId, job, tables.rstrip("/"), *params)
-
-
-def remembered(key: tuple) -> str | None:
-    """Where an earlier run of the same job in this application wrote its output."""
-    return _RESULTS.get(key)
-
-
-def remember(key: tuple, path: str) -> str:
-    _RESULTS[key] = path
-    return path
-
-
 def source_tag(tables: str) -> str:
     """A short stable tag of an input folder, for names of tables derived from it."""
     path = tables if "://" in tables or tables.startswith("file:") else os.path.abspath(tables)

@@ -19,25 +19,21 @@ from tablewright.operators.parse import feed_records
 
 # ------------------------------------------------------------------ sources
 
-def stream_table(spark: SparkSession, folder: str, name: str | None = None,
-                 schema: T.StructType | None = None, fmt: str = "parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files of a folder as a stream; ``name`` keeps only ``name.<fmt>`` files.
-
-    Without ``schema`` the schema is taken from the files already there (streams
-    need a fixed schema).
+def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None,
+                 fmt: str = "parquet", max_files_per_trigger: int = 1000) -> DataFrame:
+    """Read the table ``<folder>/<name>.<fmt>``, one file or a folder of part files, as a stream.
+
+    Files are taken in the order in which they were written, at most
+    ``max_files_per_trigger`` in one micro-batch, so a backlog of any size is worked
+    off in bounded steps. Without ``schema`` the schema is taken from the table (streams
+    need a fixed one).
     """
-    reader = spark.readStream.format(fmt)
-    glob = f"{name}.{fmt}" if name else None
-    if schema is None:
-        path = f"{folder.rstrip('/')}/{glob}" if glob else folder
-        schema = spark.read.format(fmt).load(path).schema
-    reader = reader.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    path = f"{folder.rstrip('/')}/{name}.{fmt}"
+    schema = schema or spark.read.format(fmt).load(path).schema
+    # As a pattern the path may name a file as well as a folder.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return (spark.readStream.format(fmt).schema(schema)
+            .option("maxFilesPerTrigger", str(max_files_per_trigger)).load(pattern))
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -28,16 +28,16 @@ def test_quarantine_holds_every_invalid_line(spark, sf001, scratch):
 def test_parse_rules_on_odd_lines(spark):
     # made-up feed lines covering each rule
     lines = spark.createDataFrame([
-        (1, "5.1,3.5,1.4,0.2,Flora-alba,2024-03-01 00:00:07"),
-        (2, " 5.1 , 3.5,1.4,0.2, Flora-alba ,2024-03-01 00:00:07,extra"),
+        (1, "6.6,2.1,3.3,0.9,Flora-alba,2024-03-01 00:00:07"),
+        (2, " 6.6 , 2.1,3.3,0.9, Flora-alba ,2024-03-01 00:00:07,extra"),
         (3, "sepal_length,sepal_width,petal_length,petal_width,species,ts"),
-        (4, ""), (5, "5.1,3.5,1.4,0.2,Flora-alba"), (6, "n/a,3.5,1.4,0.2,Flora-alba,2024-03-01 00:00:07"),
-        (7, "5.1,3.5,1.4,0.2,,2024-03-01 00:00:07"), (8, "5.1,3.5,1.4,0.2,Flora-alba,2024-03-01"),
+        (4, ""), (5, "6.6,2.1,3.3,0.9,Flora-alba"), (6, "n/a,2.1,3.3,0.9,Flora-alba,2024-03-01 00:00:07"),
+        (7, "6.6,2.1,3.3,0.9,,2024-03-01 00:00:07"), (8, "6.6,2.1,3.3,0.9,Flora-alba,2024-03-01"),
     ], "line_id long, value string")
     good, bad = feed_records(lines)
     rows = {r.line_id: r for r in good.collect()}
     assert sorted(rows) == [1, 2]
-    assert rows[2].species == "Flora-alba" and rows[2].sepal_length == 5.1
+    assert rows[2].species == "Flora-alba" and rows[2].sepal_length == 6.6
     assert str(rows[1].event_time) == "2024-03-01 00:00:07"
     assert sorted(r.line_id for r in bad.collect()) == [3, 4, 5, 6, 7, 8]
 
@@ -102,4 +102,5 @@ def test_tree_confusion_laws(spark, sf001):
 def test_classifier_comparison_beats_majority(spark, sf001):
     rows = {r.model: r.accuracy for r in flowers.flower_classifier_comparison(spark, sf001).collect()}
     assert set(rows) == {"tree", "forest", "bagging"}
-    assert all(a > 0.34 for a in rows.values())
+    species = flowers.parse_lines(spark, sf001).groupBy("species").count().toPandas()["count"]
+    assert all(a > species.max() / species.sum() + 0.1 for a in rows.values())

@@ -93,7 +93,7 @@ def test_text_stream_of_lines_parses(spark, scratch):
     os.makedirs(f"{scratch}/in")
     # made-up feed lines written as a text file
     with open(f"{scratch}/in/part1.txt", "w") as fh:
-        fh.write("5.1,3.5,1.4,0.2,Flora-alba,2024-03-01 00:00:07\nheader,line\n")
+        fh.write("6.6,2.1,3.3,0.9,Flora-alba,2024-03-01 00:00:07\nheader,line\n")
     parsed = parse_feed(stream_lines(spark, f"{scratch}/in")).where("_valid").drop("_valid")
     run_to_files(parsed, f"{scratch}/out", f"{scratch}/ckpt")
     rows = spark.read.parquet(f"{scratch}/out").collect()

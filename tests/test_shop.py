@@ -58,3 +58,8 @@ def test_date_features_stage_roundtrip(spark, sf001, scratch):
 
 def test_part_top_names_matches_sql(spark, sf001):
     assert_same(shop.part_top_names(spark, sf001), shop.PART_TOP_NAMES_SQL, sf001, ordered=True)
+
+
+def test_basket_pairs_match_sql(spark, sf001):
+    from tablewright.plans import retail
+    assert_same(retail.retail_basket_pairs(spark, sf001), retail.RETAIL_BASKET_PAIRS_SQL, sf001)

@@ -24,19 +24,20 @@ def test_upsert_matches_sql(spark, sf001, scratch):
     assert_same(out, staff.STAFF_PLAIN_UPSERT_SQL, sf001)
 
 
+def test_movements_match_sql(spark, sf001):
+    assert_same(staff.staff_section_movements(spark, sf001), staff.STAFF_SECTION_MOVEMENTS_SQL, sf001)
+
+
 def test_small_snapshots(spark):
-    old = spark.createDataFrame([(1416, "9"), (1417, "9"), (1525, "11"), (1506, "11"), (1527, "11")],
-                                "id long, section string")
-    new = spark.createDataFrame([(1416, "11"), (1417, None), (1525, "17"), (1508, "11"), (1522, "11")],
-                                "id long, section string")
-    ch = {r.id: (r.change, r.section) for r in snapshot_changes(old, new, "id", ["section"]).collect()}
-    assert ch == {1416: ("update", "11"), 1417: ("update", None), 1525: ("update", "17"),
-                  1508: ("insert", "11"), 1522: ("insert", "11"), 1506: ("delete", "11"),
-                  1527: ("delete", "11")}
-    synced = sorted(tuple(r) for r in snapshot_sync(old, new, "id", ["section"]).collect())
-    assert synced == sorted(tuple(r) for r in new.collect())
+    # Made-up staff, one for each kind of change.
+    old = spark.createDataFrame([(1, "kitchen"), (2, "kitchen"), (3, "bar"), (4, "hall")], "id long, section string")
+    new = spark.createDataFrame([(1, "bar"), (2, None), (3, "bar"), (7, "door")], "id long, section string")
+    changes = {r.id: (r.change, r.section) for r in snapshot_changes(old, new, "id", ["section"]).collect()}
+    assert changes == {1: ("update", "bar"), 2: ("update", None), 3: ("update", "bar"), 4: ("delete", "hall"), 7: ("insert", "door")}
+    synced = sorted(snapshot_sync(old, new, "id", ["section"]).collect())
+    assert synced == sorted(new.collect())
     kept = {r.id for r in snapshot_sync(old, new, "id", ["section"], delete_missing=False).collect()}
-    assert kept == {1416, 1417, 1525, 1506, 1527, 1508, 1522}
+    assert kept == {1, 2, 3, 4, 7}
 
 
 def test_null_and_repeated_keys_rejected(spark):

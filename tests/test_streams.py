@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewright.plans import streams
@@ -80,3 +81,19 @@ def test_routing_rules(spark):
                    ("outlier", "a,outlier")]
     dead = {r.value for r in route_messages(df, dead_letter="dead").where("topic = 'dead'").collect()}
     assert "no comma" in dead and "d,Outlier" in dead
+
+
+@pytest.mark.parametrize("job,sql", [
+    (streams.feed_species_window_counts, streams.FEED_SPECIES_WINDOW_COUNTS_SQL),
+    (streams.feed_stream_file_sink, streams.FEED_STREAM_FILE_SINK_SQL),
+    (streams.message_routing, streams.MESSAGE_ROUTING_SQL),
+    (streams.message_label_window_counts, streams.MESSAGE_LABEL_WINDOW_COUNTS_SQL),
+])
+def test_part_files_and_restart_equal_batch(spark, sf001, scratch, job, sql):
+    name, order = ("topic_messages", "timestamp") if "message" in job.__name__ else ("feed_lines", "line_id")
+    table = spark.read.parquet(f"{sf001}/{name}.parquet").withColumn("part", F.ntile(6).over(Window.orderBy(order))).persist()
+    for part in range(1, 7):
+        table.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+        if part in (4, 6):  # the stream stops after four parts and goes on with the rest
+            out = job(spark, scratch, target=f"{scratch}/out", checkpoint=f"{scratch}/ckpt", files_per_batch=1)
+    assert_same(out, sql, sf001)

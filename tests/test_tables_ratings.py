@@ -44,3 +44,16 @@ def test_als_tuning_shape(spark, sf001):
     assert len(rows) == 2 and sum(r.chosen for r in rows) == 1
     chosen = [r for r in rows if r.chosen][0]
     assert chosen.validation_rmse == min(r.validation_rmse for r in rows) and chosen.test_rmse > 0
+
+
+def test_text_with_line_breaks_survives_an_export(spark, scratch):
+    from tablewright.sources.files import delimited_roundtrip
+    rows = [(1, "two\nlines"), (2, 'a "quoted" | bar'), (3, None), (4, " kept ")]
+    df = spark.createDataFrame(rows, "id int, text string")
+    assert sorted(map(tuple, delimited_roundtrip(spark, df, f"{scratch}/text").collect())) == rows
+
+
+def test_factor_blocks_follow_the_cluster(spark):
+    from tablewright.plans import ratings
+    assert ratings.rating_blocks(spark) == max(10, spark.sparkContext.defaultParallelism)
+    assert ratings.als(blocks=64).getNumUserBlocks() == ratings.als(blocks=64).getNumItemBlocks() == 64
