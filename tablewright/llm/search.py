@@ -25,36 +25,41 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
 
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of queries and rows, and scores, with every row that may be among a query's k best here.
+    """Positions of queries and rows, and scores, of each query's k best rows here.
 
-    ``rows`` are sorted by id. Vectors are whole numbers, so scores are exact.
+    ``rows`` are sorted by id. Vectors are whole numbers, so scores are exact. From coarse to
+    fine, rows that can't be among the k best of any query in a batch are left out.
     """
     exact = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * rows.shape[1] < 2**53
     kind = np.float64 if exact else object
     q, r = queries.astype(kind), rows.astype(kind)
     levels = [(segment_statistics(queries, n), segment_statistics(rows, n)) for n in RESOLUTIONS]
+    few = min(k, len(rows))
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for a in range(0, len(queries), 128):
         part = slice(a, a + 128)
+        own = query_ids[part, None] == row_ids[None, :]
         bound = levels[0][0][part] @ levels[0][1].T
-        bound[query_ids[part, None] == row_ids[None, :]] = -np.inf
-        few = min(k, len(rows))
+        bound[own] = -np.inf
         likely = np.argpartition(-bound, few - 1, axis=1)[:, :few]
         scores = np.einsum("qd,qkd->qk", q[part], r[likely]).astype(np.float64)
-        scores[~np.isfinite(np.take_along_axis(bound, likely, 1))] = -np.inf
+        scores[np.take_along_axis(own, likely, 1)] = -np.inf
         least = scores.min(axis=1) if few == k else np.full(len(scores), -np.inf)
-        slack = 1e-9 * (1 + np.abs(bound, where=np.isfinite(bound), out=np.zeros_like(bound)).max())
-        i, j = np.nonzero((bound >= least[:, None] - slack) & np.isfinite(bound))
+        least -= 1e-9 * (1 + np.abs(np.where(own, 0, bound)).max())
+        left = np.flatnonzero((bound >= least[:, None]).any(axis=0))
         for fine_q, fine_r in levels[1:]:
-            keep = np.einsum("nd,nd->n", fine_q[part][i], fine_r[j]) >= least[i] - slack
-            i, j = i[keep], j[keep]
-        score = np.concatenate([np.zeros(0, kind), *(
-            (q[part][i[n:n + 65536]] * r[j[n:n + 65536]]).sum(axis=1) for n in range(0, len(i), 65536))])
-        order = np.lexsort((j, -score.astype(np.float64), i)) if exact else np.array(
+            left = left[((fine_q[part] @ fine_r[left].T) >= least[:, None]).any(axis=0)]
+        score = q[part] @ r[left].T
+        score[own[:, left]] = -np.inf
+        most = min(few, len(left))
+        cut = (np.partition(score, -most, axis=1) if exact else np.sort(score, axis=1))[:, -most] if most else None
+        i, j = np.nonzero((score >= cut[:, None]) & ~own[:, left]) if most else (np.zeros(0, int),) * 2
+        score = score[i, j]
+        order = np.lexsort((j, -score, i)) if exact else np.array(
             sorted(range(len(i)), key=lambda n: (i[n], -score[n], j[n])), int)
         i, j, score = i[order], j[order], score[order]
         place = np.arange(len(i)) - np.searchsorted(i, i)
-        out.append((i[place < k] + a, j[place < k], score[place < k]))
+        out.append((i[place < k] + a, left[j[place < k]], score[place < k]))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 

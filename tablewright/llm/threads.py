@@ -58,12 +58,20 @@ def link_quotes(messages: DataFrame, archive: str = "conv_id", order: str = "tur
     keys = read.where("box IS NOT NULL AND at IS NOT NULL").select("box", "at").distinct()
     up = stored(keys.join(answers, ["box", "at"], "left").select(
         "box", "at", "parent", F.coalesce("parent", "at").alias("root"), F.col("parent").isNotNull().cast("int").alias("depth")), "threads")
-    while True:  # every pass doubles how far up each message looks
-        above = up.where("depth > 0").select("box", F.col("at").alias("root"), F.col("root").alias("top"), F.col("depth").alias("more"))
-        if not up.join(above, ["box", "root"], "left_semi").limit(1).count():
-            break
-        up = stored(up.join(above, ["box", "root"], "left").select(
-            "box", "at", "parent", F.coalesce("top", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "threads")
+    done, climbing = [up.where("depth = 0")], up.where("depth > 0")
+    while climbing.limit(1).count():  # every pass doubles how far up a message looks; those at the top are done
+        known = climbing.select("box", "at", "root", "depth")
+        for rows in done:
+            known = known.unionByName(rows.select("box", "at", "root", "depth"))
+        above = known.select("box", F.col("at").alias("root"), F.col("root").alias("top"), F.col("depth").alias("more"))
+        moved = stored(climbing.join(above, ["box", "root"]).select(
+            "box", "at", "parent", F.col("top").alias("root"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("more") == 0).alias("top")), "threads")
+        done.append(moved.where("top").drop("top"))
+        climbing = moved.where("NOT top").drop("top")
+    up = done[0]
+    for rows in done[1:]:
+        up = up.unionByName(rows)
     own = F.array_join(F.transform(F.filter("said", lambda p: p["level"] == 0), lambda p: p["body"]), "\n\n")
     placed = read.select("box", "at", F.when(F.col("text").isNotNull(), own).alias("reply")).join(up, ["box", "at"], "left")
     return placed.select(F.col("box").alias(archive), F.col("at").alias(order), "parent",
