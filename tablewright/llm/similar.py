@@ -189,6 +189,17 @@ def _unsettled(stars: DataFrame, roots: DataFrame, sets: DataFrame, percent: int
     return dealt.groupBy("task").applyInPandas(search, "a long, b long").distinct()
 
 
+def _second_stars(stars: DataFrame) -> DataFrame:
+    """Pairs of each set with the one under the same key that meets others under the most keys.
+
+    In a family of edited copies that is one of the least edited, so it is like most of them.
+    """
+    often = stars.groupBy("b").agg(F.count("*").alias("n"))
+    centres = stars.join(often, "b").groupBy("key").agg(F.max(F.struct("n", "b")).alias("most"))
+    pairs = stars.join(centres.select("key", F.col("most.b").alias("centre")), "key").where("b <> centre")
+    return pairs.select(F.least("b", "centre").alias("a"), F.greatest("b", "centre").alias("b")).distinct()
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` % on ``words``-word shingles.
 
@@ -198,7 +209,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     component; an empty table gives no rows; only doc_id and text are read.
 
     Equal sets count as one from the start. Under each key all sets are first compared with
-    one of them, which settles most groups in a number of pairs that grows with their size;
+    two of them, which settles most groups in a number of pairs that grows with their size;
     only sets still apart are searched pairwise.
     """
     profiles = stored(_profiles(docs, words, percent), "similar_profiles")
@@ -209,7 +220,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     met = stars.select(F.col("a").alias("set_key")).union(stars.select("b")).distinct()
     firsts = profiles.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).join(met, "set_key")
     sets = stored(_sets(docs.select("doc_id", "text").join(firsts, "doc_id"), words).dropDuplicates(["set_key"]), "similar_sets")
-    links = stored(_verified(stars.select("a", "b").distinct(), sets, percent), "similar_links")
+    first = stars.select("a", "b").union(_second_stars(stars)).distinct()
+    links = stored(_verified(first, sets, percent), "similar_links")
     more = _verified(_unsettled(stars, connected_components(links), sets, percent), sets, percent)
     roots = connected_components(links.unionByName(stored(more, "similar_links")))
     named = (profiles.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first"))
