@@ -43,8 +43,8 @@ def dedup_lines(docs: DataFrame, run_lines: int = 3) -> DataFrame:
     A run is ``run_lines`` or more filled lines in a row, compared without white space at
     their ends; the copy in the document with the least doc_id, and there the first one,
     stays. Column removed_lines counts the deleted filled lines. A null text stays null;
-    texts with fewer lines stay as they are. Rows that repeat a doc_id are edited alike, so
-    one that occurs twice as a whole keeps its text.
+    texts with fewer lines stay as they are. Rows that repeat both doc_id and text are edited
+    alike, so one that occurs twice as a whole keeps its text.
 
     The least hash of a run is its fingerprint. Only where a fingerprint occurs at two places
     are the runs around it compared, by a grouped minimum, so no group of copies meets in a task.
@@ -56,17 +56,20 @@ def dedup_lines(docs: DataFrame, run_lines: int = 3) -> DataFrame:
             for part in slices(batch, "text"):
                 found = [line_runs(x, run_lines) for x in part["text"].to_pylist()]
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part["doc_id"], "marks": pa.array([m.view(np.int64) for m, _ in found], pa.list_(pa.int64())),
+                    "doc_id": part["doc_id"], "version": part["version"],
+                    "marks": pa.array([m.view(np.int64) for m, _ in found], pa.list_(pa.int64())),
                     "runs": pa.array([r.view(np.int64) for _, r in found], pa.list_(pa.int64()))})
 
-    mapped = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, marks array<long>, runs array<long>")
-    runs = stored(mapped.select("doc_id", F.posexplode(F.arrays_zip("marks", "runs")).alias("start", "run"))
-                  .select("doc_id", "start", "run.marks", "run.runs"), "line_runs")
-    place = F.struct("doc_id", "start")
+    version = F.crc32(F.col("text").cast("binary"))  # tells apart the texts of rows that repeat a doc_id
+    mapped = docs.select("doc_id", "text", version.alias("version")).mapInArrow(
+        run, f"doc_id {key}, version long, marks array<long>, runs array<long>")
+    runs = stored(mapped.select("doc_id", "version", F.posexplode(F.arrays_zip("marks", "runs")).alias("start", "run"))
+                  .select("doc_id", "version", "start", "run.marks", "run.runs"), "line_runs")
+    place = F.struct("doc_id", "version", "start")
     marks = runs.groupBy("marks").agg(F.min(place).alias("a"), F.max(place).alias("z")).where("a < z").select("marks")
     firsts = (runs.join(marks, "marks").groupBy("runs").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where("first < last").select("runs", "first"))
-    later = (runs.join(firsts, "runs").where(place > F.col("first")).groupBy("doc_id")
+    later = (runs.join(firsts, "runs").where(place > F.col("first")).groupBy("doc_id", F.col("version").alias("_version"))
              .agg(F.collect_set("start").alias("_starts")))
 
     @F.arrow_udf("struct<text:string,removed:int>")
@@ -77,6 +80,7 @@ def dedup_lines(docs: DataFrame, run_lines: int = 3) -> DataFrame:
             removed.append(len({s + j for s in own for j in range(run_lines)}) if own and text else 0)
         return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
-    joined = docs.drop("removed_lines").join(later, "doc_id", "left").withColumn("_edited", edited("text", "_starts"))
+    joined = docs.drop("removed_lines").withColumn("_version", version).join(
+        later, ["doc_id", "_version"], "left").withColumn("_edited", edited("text", "_starts"))
     return joined.withColumns({"text": F.col("_edited.text"), "removed_lines": F.col("_edited.removed")}).select(
         *[c for c in docs.columns if c != "removed_lines"], "removed_lines")

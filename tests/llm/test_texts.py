@@ -65,6 +65,13 @@ def test_lines_equal_the_rule(spark):
     assert got == later_copies(docs, 3) | {100: None, 101: ""}
 
 
+def test_lines_of_a_repeated_id_are_edited_apart(spark):
+    run = "one\ntwo\nthree"
+    rows = [(1, run), (2, "a\nb\nc\nd\n" + run), (2, "other\ntext"), (2, run + "\nend"), (3, None)]
+    got = [(r.doc_id, r.text, r.removed_lines) for r in dedup_lines(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(got, key=str) == sorted([(1, run, 0), (2, "a\nb\nc\nd", 3), (2, "other\ntext", 0), (2, "end", 3), (3, None, 0)], key=str)
+
+
 def test_edited_copies_of_items_are_found(spark):
     rng = random.Random(11)
     items = [(i, " ".join(words(rng, 40, "b"))) for i in range(20)] + [(90, None), (91, " ")]
