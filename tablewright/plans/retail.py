@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import MONEY
+from tablewright.functions.dates import utc_date
+from tablewright.models.clustering import kmeans
+from tablewright.models.features import scale_by_deviation, with_vector
 from tablewright.operators.profile import column_summary
 from tablewright.operators.relational import top_k
-from tablewright.storage import read_table
+from tablewright.storage import read_table, stored
 
 
 def top_stock_revenue(lines: DataFrame, k: int = 20) -> DataFrame:
@@ -164,3 +167,40 @@ SELECT p.stock_code, other_code, baskets, baskets / total AS support, baskets /
 FROM p JOIN c ON c.stock_code = p.stock_code JOIN c d ON d.stock_code = other_code, t
 WHERE baskets >= 0.01 * total
 """
+
+
+def customer_habits(lines: DataFrame) -> DataFrame:
+    """Per customer: days since the last purchase, invoices that aren't cancelled, and money spent.
+
+    Days count to the latest line of any customer; cancelled lines subtract. Lines without a
+    customer are left out. Lines are summed per invoice first, so a customer with very many
+    lines is spread over tasks.
+    """
+    spent = F.col("quantity").cast("double") * F.col("unit_price").cast("double")
+    invoices = lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "invoice_no").agg(
+        F.max("invoice_date").alias("last"), F.sum(spent).alias("spend"))
+    people = stored(invoices.groupBy("customer_id").agg(
+        utc_date(F.max("last")).alias("last"), F.count_if(~F.col("invoice_no").startswith("C")).alias("invoices"),
+        F.sum("spend").alias("spend")), "customer_habits")
+    latest = people.agg(F.max("last")).first()[0]
+    return people.select("customer_id", F.date_diff(F.lit(latest).cast("date"), "last").alias("recency_days"), "invoices", "spend")
+
+
+def retail_customer_segments(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
+    """Customers in ``k`` segments by how recently, how often and for how much they bought."""
+    habits = customer_habits(read_table(spark, tables, "retail_lines"))
+    values = ["recency_days", "invoices", "spend"]
+    scaled = with_vector(scale_by_deviation(habits, values, suffix="_scaled"), [f"{c}_scaled" for c in values]).persist()
+    if scaled.isEmpty():
+        return habits.withColumn("segment", F.lit(0))
+    model = kmeans(k, prediction="segment").fit(scaled)
+    return model.transform(scaled).select("customer_id", *values, "segment")
+
+
+CUSTOMER_HABITS_SQL = """
+SELECT customer_id, date_diff('day', max(invoice_date AT TIME ZONE 'UTC')::DATE,
+         (SELECT max(invoice_date AT TIME ZONE 'UTC')::DATE FROM retail_lines WHERE customer_id IS NOT NULL)) AS recency_days,
+       COUNT(DISTINCT invoice_no) FILTER (NOT starts_with(invoice_no, 'C')) AS invoices,
+       SUM(quantity * unit_price::DOUBLE) AS spend
+FROM retail_lines WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.parse import MEASURES, parse_feed
 from tablewright.plans.flowers import FEED_LINE_PARSE_SQL
 from tablewright.storage import run_dir
 from tablewright.streaming.jobs import (closed_and_open_windows, parsed_feed, route_messages,
@@ -72,6 +73,22 @@ def message_label_window_counts(spark: SparkSession, tables: str, target: str |
     return closed_and_open_windows(spark, target, checkpoint, "topic", "messages")
 
 
+def feed_lines_stream_parse(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                            files_per_batch: int = 1000) -> DataFrame:
+    """Typed readings from text files that arrive in ``folder`` under ``file_name=<name>/``.
+
+    Every micro-batch writes both kinds of lines in one commit, readings under
+    ``kind=reading`` and lines that don't parse, unchanged, under ``kind=refused`` of ``target``
+    (the quarantine), so a restart neither loses nor repeats a line in either. Returns the readings.
+    """
+    target, checkpoint = _dirs(spark, "feed_lines_stream_parse", target, checkpoint)
+    lines = (spark.readStream.schema("value string, file_name string")
+             .option("maxFilesPerTrigger", str(files_per_batch)).text(folder))
+    parsed = parse_feed(lines).withColumn("kind", F.when(F.col("_valid"), "reading").otherwise("refused")).drop("_valid")
+    run_to_files(parsed, target, checkpoint, partition_by=["kind"])
+    return spark.read.parquet(target).where("kind = 'reading'").select("file_name", *MEASURES, "species", "event_time")
+
+
 # ------------------------------------------------ the same results in DuckDB SQL, for tests
 
 _ROUTED = """

@@ -24,6 +24,15 @@ def test_upsert_matches_sql(spark, sf001, scratch):
     assert_same(out, staff.STAFF_PLAIN_UPSERT_SQL, sf001)
 
 
+def test_existing_update_matches_sql_twice(spark, sf001, scratch):
+    for run in "ab":
+        out = staff.staff_existing_update(spark, sf001, table="staff_update_case", quarantine=f"{scratch}/q{run}",
+                                          updates=f"{scratch}/u{run}", root=f"{scratch}/t")
+        assert_same(out, staff.STAFF_EXISTING_UPDATE_SQL, sf001)
+    incoming = spark.read.parquet(f"{sf001}/staff_snapshots.parquet").where("snapshot = 'incoming'")
+    assert spark.read.parquet(f"{scratch}/qa").count() == incoming.count() - validate_keys(incoming, "staff_id", ["section"])[0].count()
+
+
 def test_movements_match_sql(spark, sf001):
     assert_same(staff.staff_section_movements(spark, sf001), staff.STAFF_SECTION_MOVEMENTS_SQL, sf001)
 

@@ -97,3 +97,15 @@ def test_part_files_and_restart_equal_batch(spark, sf001, scratch, job, sql):
         if part in (4, 6):  # the stream stops after four parts and goes on with the rest
             out = job(spark, scratch, target=f"{scratch}/out", checkpoint=f"{scratch}/ckpt", files_per_batch=1)
     assert_same(out, sql, sf001)
+
+
+def test_arriving_text_files_are_parsed_or_quarantined_once(spark, scratch):
+    # Feed lines made up for the test; the second lot arrives after the stream has stopped.
+    good = "5.5,2.5,4.0,1.5,versicolor,2024-03-01 10:00:00"
+    lots = [[(good, "a b"), ("not a reading", "a b"), ("", "c")], [(good, "a b"), (good + ",more", "c"), ("1,2", "c")]]
+    for lot in lots:
+        spark.createDataFrame(lot, "value string, file_name string").write.mode("append").partitionBy("file_name").text(f"{scratch}/in")
+        got = streams.feed_lines_stream_parse(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1)
+    assert sorted(r.file_name for r in got.collect()) == ["a b", "a b", "c"]
+    refused = spark.read.parquet(f"{scratch}/out").where("kind = 'refused'").select("value", "file_name").collect()
+    assert sorted(map(tuple, refused)) == [("", "c"), ("1,2", "c"), ("not a reading", "a b")]
