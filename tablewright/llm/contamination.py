@@ -1,4 +1,4 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment of words."""
+"""Benchmark decontamination: shared n-grams as seeds, then Smith-Waterman alignment of words."""
 
 from __future__ import annotations
 
@@ -37,6 +37,35 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def most(item: np.ndarray, text: np.ndarray) -> int:
+    """A score that no alignment of ``item``, given as sorted distinct words, with ``text`` exceeds.
+
+    At best every word that the item has is a match, and each other one costs a gap.
+    """
+    known = item[np.searchsorted(item, text).clip(max=len(item) - 1)] == text
+    total = np.concatenate([[0], np.cumsum(np.where(known, MATCH, GAP))])
+    return int((total - np.minimum.accumulate(total)).max())
+
+
+def alignments(item: np.ndarray, text: np.ndarray, score: float) -> Iterator[tuple[int, int, int]]:
+    """Score, begin and end of the separate stretches of ``text`` that align with ``item`` at ``score`` or more."""
+    reach = 3 * len(item)  # with more words than this, gaps outweigh all matches
+    distinct = np.unique(item)
+    left = [(0, len(text))]
+    while left:
+        lo, hi = left.pop()
+        part = text[lo: min(hi, lo + 2 * reach)]
+        more = lo + len(part) < hi
+        found, start, end = align(item, part) if most(distinct, part) >= score else (0, 0, 0)
+        if found < score:
+            left += [(lo + reach, hi)] if more else []
+        elif more and start >= reach:  # it may go on after this part
+            left += [(lo, lo + start), (lo + start, hi)]
+        else:
+            yield found, lo + start, lo + end
+            left += [(lo, lo + start), (lo + end, hi)]
+
+
 @dataclass
 class Items:
     """Benchmark items as word hashes, with the seeds that lead to them, sorted by hash."""
@@ -61,66 +90,40 @@ class Items:
         order = np.lexsort((begin, item))
         begin, item = begin[order], item[order]
         sizes = np.array([len(w) for w in self.words])
-        new = np.flatnonzero(np.concatenate([[True], (np.diff(item) != 0) | (np.diff(begin) > sizes[item[1:]])]))
+        slack = sizes // 2 + 2
+        apart = np.diff(begin) > (sizes + 2 * slack)[item[1:]]
+        new = np.flatnonzero(np.concatenate([[True], (np.diff(item) != 0) | apart]))
         out = []
         for a, b in zip(new, [*new[1:], len(item)], strict=True):
             words = self.words[item[a]]
-            slack = len(words) // 2 + 2
-            lo, hi = max(0, begin[a] - slack), min(len(text), begin[b - 1] + len(words) + slack)
-            score, start, end = align(words, text[lo:hi])
-            if score >= least * MATCH * len(words):
-                out.append((self.ids[item[a]], score / (MATCH * len(words)), int(lo + start), int(lo + end)))
+            around = slack[item[a]]
+            lo, hi = max(0, begin[a] - around), min(len(text), begin[b - 1] + len(words) + around)
+            whole = MATCH * len(words)
+            out += [(self.ids[item[a]], score / whole, int(lo + start), int(lo + end))
+                    for score, start, end in alignments(words, text[lo:hi], max(1, least * whole))]
         return out
 
 
-def _load(rows: list, docs: DataFrame, seed_words: int, rare_share: float, rarest: int) -> Items:
-    """Read one block of items and choose their seeds by how many documents hold each n-gram."""
-    texts = pa.array([r["text"] for r in rows], pa.string())
-    hashes, bounds = word_hashes(texts)
+def _load(rows: list, seed_words: int) -> Items:
+    """One block of items, with all their n-grams as seeds."""
+    hashes, bounds = word_hashes(pa.array([r["text"] for r in rows], pa.string()))
     words = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     grams = [gram_hashes(w, min(seed_words, max(1, len(w)))) for w in words]
-    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, docs_read = np.zeros(len(known), np.int64), 0
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found, ends = word_hashes(part["text"])
-                got = gram_hashes(found, seed_words)
-                place = np.searchsorted(known, got).clip(max=len(known) - 1)
-                hit = np.flatnonzero(known[place] == got)
-                doc = np.searchsorted(ends, hit, "right")
-                pairs = np.unique(np.stack([doc, place[hit]]), axis=1)
-                held += np.bincount(pairs[1], minlength=len(known))
-                docs_read += part.num_rows
-        seen = np.flatnonzero(held)
-        yield pa.RecordBatch.from_pydict({"gram": np.append(seen, -1), "docs": np.append(held[seen], docs_read)})
-
-    counted = docs.select("text").mapInArrow(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs")).toPandas()
-    held = np.zeros(len(known) + 1, np.int64)
-    held[counted["gram"]] = counted["docs"]
-    seeds, item, place = [], [], []
-    for i, own in enumerate(grams):
-        often = held[np.searchsorted(known, own)]
-        limit = max(rare_share * held[-1], np.sort(often)[: rarest].max(initial=0))
-        chosen = np.flatnonzero(often <= limit)
-        seeds.append(own[chosen])
-        item.append(np.full(len(chosen), i))
-        place.append(chosen)
-    flat, item, place = (np.concatenate([np.zeros(0, t), *x]) for t, x in ((np.uint64, seeds), (int, item), (int, place)))
-    order = np.argsort(flat, kind="stable")
-    return Items([r["item_id"] for r in rows], words, flat[order], item[order].astype(int), place[order].astype(int))
+    seeds, sizes = np.concatenate(grams), [len(g) for g in grams]
+    item, place = np.repeat(np.arange(len(grams)), sizes), np.concatenate([np.arange(n) for n in sizes])
+    order = np.argsort(seeds, kind="stable")
+    return Items([r["item_id"] for r in rows], words, seeds[order], item[order], place[order])
 
 
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, least: float = 0.5,
-                     rare_share: float = 1e-4, rarest: int = 24, block_bytes: int = 4_000_000) -> Column:
+                     block_bytes: int = 4_000_000) -> Column:
     """A column over ``text`` of ``docs``: the benchmark items that each whole text copies.
 
     An array of (item_id, score, first_word, end_word); score is the share of the best
-    possible alignment score, and at least ``least``, so edited copies count too. Seeds are
-    an item's ``seed_words``-grams that at most ``rare_share`` of the documents hold, and
-    always its ``rarest`` ones. Null or blank texts and items copy nothing. The benchmark is
-    read in blocks of ``block_bytes``, each taken to the tasks by itself.
+    possible alignment score, and at least ``least``, so edited copies count too. A text
+    is aligned with every item that it shares ``seed_words`` words in a row with, however many
+    documents hold them. Null or blank texts and items copy nothing. The benchmark is read in
+    blocks of ``block_bytes``, each taken to the tasks by itself.
     """
     usable = benchmark.where(F.col("text").rlike(r"[^\s]")).select("item_id", "text").distinct()
     size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -132,7 +135,7 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3,
     found = [F.array().cast(returned)]
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        items = _load(rows, docs, seed_words, rare_share, rarest) if rows else None
+        items = _load(rows, seed_words) if rows else None
 
         @F.arrow_udf(returned)
         def copies(texts: pa.Array) -> pa.Array:

@@ -87,6 +87,18 @@ def test_edited_copies_of_items_are_found(spark):
     assert all(68 <= r.first_word <= 72 and 105 <= r.end_word <= 112 for r in found)
 
 
+def test_an_edited_copy_in_many_documents_is_found(spark):
+    rng = random.Random(12)
+    item = words(rng, 40, "b")
+    copy = [f"changed{at}" if at % 5 == 2 else word for at, word in enumerate(item)]
+    rows = [(i, " ".join([*words(rng, 60), *(copy if i % 4 == 0 else []), *words(rng, 60)])) for i in range(80)]
+    rows.append((100, " ".join([*copy, *words(rng, 30), *item, *item])))
+    found = contaminated_documents(spark.createDataFrame(rows, SCHEMA),
+                                   spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [*range(0, 80, 4), 100, 100, 100]
+    assert sorted((r.first_word, r.end_word, r.score) for r in found if r.doc_id == 100) == [(0, 40, 0.7), (70, 110, 1.0), (110, 150, 1.0)]
+
+
 def test_languages(spark):
     rng = random.Random(2)
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "eng", "sch", "ung"]}
