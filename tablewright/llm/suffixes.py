@@ -81,12 +81,27 @@ def _common(a: Column, b: Column) -> Column:
     return F.when(first > 0, first - 1).otherwise(size)
 
 
+def _begins(cores: Column, i: Column, core: int) -> Column:
+    """Whether the core at ``i`` begins a new passage: apart from the one before it, or shared with another place.
+
+    Text that repeats itself within a core meets the same place again and again; it stays one passage.
+    """
+    own, before = F.get(cores, i), F.get(cores, i - 1)
+    moved = own["at"] - own["other"]["at"] != before["at"] - before["other"]["at"]
+    near = F.slice(cores, F.greatest(i - core + 1, F.lit(1)), F.least(i, F.lit(core)))
+    again = F.exists(near, lambda c: (c["other"] == own["other"]) & (c["at"] + core > own["at"]))
+    return ((i == 0) | (own["at"] > before["at"] + core) | (own["other"]["doc_id"] != before["other"]["doc_id"])
+            | (moved & ~again))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 12) -> DataFrame:
     """Passages that occur, word for word, in more than one document.
 
     Returns doc_id, first_word, end_word (counted in words without white space, the end
     excluded), n_words, other_doc_id (the least doc_id that shares the passage, or, for that
     document itself, the greatest) and first (whether the document has the least doc_id).
+    Where part of a longer copied text is also in an earlier document, or in another place of
+    the same one, that part is a passage of its own, and those beside it may overlap it.
     Every passage of at least ``min_words`` words is found; one up to ``window`` - 1 words
     shorter may be. Case doesn't count. Null and short texts have no passages; a document
     that only repeats itself isn't reported, nor are rows that repeat a doc_id; an empty
@@ -101,9 +116,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 12) ->
     shared = suffixes.join(groups, "begin").select("doc_id", F.struct(
         "at", F.when(F.col("doc_id") == F.col("low.doc_id"), F.col("high")).otherwise(F.col("low")).alias("other")).alias("core"))
     cores = shared.groupBy("doc_id").agg(F.array_sort(F.collect_set("core")).alias("cores"))
-    # A core that begins after the one before it has ended begins a new passage.
-    begins = F.filter("cores", lambda c, i: (i == 0) | (c["at"] > F.get(F.col("cores"), i - 1)["at"] + core))
-    ends = F.filter("cores", lambda c, i: (i == F.size("cores") - 1) | (F.get(F.col("cores"), i + 1)["at"] > c["at"] + core))
+    begins = F.filter("cores", lambda c, i: _begins(F.col("cores"), i, core))
+    ends = F.filter("cores", lambda c, i: (i == F.size("cores") - 1) | _begins(F.col("cores"), i + 1, core))
     spans = stored(cores.select("doc_id", F.inline(F.arrays_zip(begins.alias("b"), ends.alias("e")))).select(
         "doc_id", F.col("b.at").alias("first_word"), (F.col("e.at") + core).alias("end_word"),
         F.col("b.other").alias("left"), F.struct(F.col("e.other.doc_id"), (F.col("e.other.at") + core).alias("at")).alias("right")), "passages")

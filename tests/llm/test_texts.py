@@ -43,6 +43,21 @@ def test_passages_equal_all_windows(spark):
         assert any(f" {core} " in joined[i] for i in joined if i != r.doc_id)
 
 
+def test_passages_inside_a_longer_copy_keep_their_own_document(spark):
+    rng = random.Random(4)
+    shared, other, whole = words(rng, 80, "s"), words(rng, 70, "o"), words(rng, 300)
+    whole[100:100] = shared
+    texts = {1: [*words(rng, 40), *shared, *words(rng, 40), *other], 2: whole, 3: whole, 4: [*other, *shared],
+             5: ["tick"] * 200, 6: ["tick"] * 200}
+    got = repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], SCHEMA)).collect()
+    found = {(r.doc_id, r.first_word, r.end_word, r.other_doc_id, r.first) for r in got}
+    assert {(2, 100, 180, 1, False), (3, 100, 180, 1, False)} <= found
+    assert {x for x in found if x[0] > 3} == {(4, 0, 70, 1, False), (4, 70, 150, 1, False), (5, 0, 200, 6, True), (6, 0, 200, 5, False)}
+    assert {(x[3], x[4]) for x in found if x[0] == 2} == {(1, False), (3, True)}
+    for r in got:
+        assert " ".join(texts[r.doc_id][r.first_word:r.end_word]) in " ".join(texts[r.other_doc_id])
+
+
 def later_copies(docs, run):
     """The rule itself: every line in a run of ``run`` lines that came earlier is deleted."""
     seen, out = set(), {}
