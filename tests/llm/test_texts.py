@@ -80,6 +80,16 @@ def test_lines_equal_the_rule(spark):
     assert got == later_copies(docs, 3) | {100: None, 101: ""}
 
 
+def test_long_lines_and_short_whole_texts_are_runs(spark):
+    rng = random.Random(6)
+    long, half, rest = (" ".join(words(rng, n)) for n in (50, 30, 20))
+    rows = [(1, f"a\n{long}\nb\n{half}\n{rest}\nc"), (2, f"d\n {long}\ne"), (3, f"{half}\n\n{rest}\nf"), (4, f"g\n{half}\nh"),
+            (5, "one line"), (6, "one line"), (7, "two\nlines"), (8, "two\n\nlines "), (9, "one line\nand\nmore"), (10, "c"),
+            (11, f"{long}\n\n{half}\n{rest}\n\n{long}\ni")]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in dedup_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: (t, 0) for i, t in rows} | {2: ("d\ne", 1), 3: ("f", 2), 6: ("", 1), 8: ("", 2), 11: ("i", 4)}
+
+
 def test_lines_of_a_repeated_id_are_edited_apart(spark):
     run = "one\ntwo\nthree"
     rows = [(1, run), (2, "a\nb\nc\nd\n" + run), (2, "other\ntext"), (2, run + "\nend"), (3, None)]
