@@ -20,12 +20,13 @@ def language_dictionaries(labelled: DataFrame, texts_per_language: int = 300,
     The only bound on what is read is ``texts_per_language``: the texts with the least
     hash, spread over the whole table. Up to eight pieces of each, evenly spaced, fill the
     dictionary in turn. Null labels and texts, and texts without a letter, teach nothing;
-    equal texts count once for each row. The most common language comes first.
+    equal texts of a language count once. The most common language comes first.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     hashed = usable.select("lang", "text", F.xxhash64("text").alias("h"))
-    first = hashed.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h"))) \
+    least = hashed.select("lang", "h").distinct().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h"))) \
                   .where(F.col("n") <= texts_per_language)
+    first = hashed.join(F.broadcast(least), ["lang", "h"]).dropDuplicates(["lang", "n"])
     step = F.greatest(F.lit(PIECE_CHARS), F.ceil(F.length("text") / 8)).cast("int")
     cut = first.select("lang", "n", F.transform(
         F.sequence(F.lit(1), F.length("text"), step), lambda at: F.substring("text", at, F.lit(PIECE_CHARS))).alias("cut"))

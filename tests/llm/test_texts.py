@@ -137,6 +137,13 @@ def test_languages(spark):
         identify_language(asked, {})
 
 
+def test_repeated_texts_teach_a_language_once(spark):
+    texts = [f"text {name}" for name in ("one", "two", "three", "four", "five")]
+    known = spark.createDataFrame([(t, "aa") for t in texts * 20], "text string, lang string")
+    learned = language_dictionaries(known, texts_per_language=5)["aa"].decode()
+    assert sorted(learned.split("\n")) == sorted(texts)
+
+
 def test_quality(spark):
     rng = random.Random(4)
     rows, labels = [], []
