@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.bpe import SPLIT
 from tablewright.llm.words import slices
 from tablewright.storage import stored
 
@@ -30,82 +31,89 @@ def byte_characters() -> dict[str, int]:
 
 
 @dataclass
-class Aligned:
-    """One word's tokens: whether both rebuild it, how many there are, the linked ids and the groups as text."""
-
-    sound: bool
-    n_a: int
-    n_b: int
-    n_groups: int
-    a: list[int]
-    b: list[int]
-    groups: str
-
-
-def aligned_tokens(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> tuple[list[int], list[int], list[str]]:
-    """Ids of every overlapping pair of tokens, and the groups between the offsets where both end."""
-    left, right, groups = [], [], []
-    i = j = first_a = first_b = end_a = end_b = 0
-    while i < len(a):
-        left.append(a[i])
-        right.append(b[j])
-        to_a, to_b = end_a + len(a_bytes[a[i]]), end_b + len(b_bytes[b[j]])
-        if to_a <= to_b:
-            i, end_a = i + 1, to_a
-        if to_b <= to_a:
-            j, end_b = j + 1, to_b
-        if end_a == end_b:
-            groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-            first_a, first_b = i, j
-    return left, right, groups
+class Cut:
+    """The tokens of several texts: per text how many there are, the digest of its groups, and all links in order."""
 
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    digests: list[str]
+    a: np.ndarray
+    b: np.ndarray
 
-@dataclass
-class Aligner:
-    """Two loaded tokenizers, with the words that they have aligned so far."""
 
-    byte_bpe: str
-    pieces: bytes
-    known: dict[str, Aligned] = field(default_factory=dict)
+class Aligner:
+    """Two loaded tokenizers, with the tokens of the words met so far."""
 
-    def __post_init__(self) -> None:
+    def __init__(self, byte_bpe: str, pieces: bytes) -> None:
         import sentencepiece
-        import tokenizers
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
-        self.a = tokenizers.Tokenizer.from_str(self.byte_bpe)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=self.pieces)
-        table = byte_characters()
-        names = (self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size()))
-        self.a_bytes = [bytes(table[c] for c in name if c in table) for name in names]
+        import tiktoken
+
+        characters = byte_characters()
+        vocabulary = json.loads(byte_bpe)["model"]["vocab"]
+        special = {t["id"] for t in json.loads(byte_bpe).get("added_tokens", [])}
+        ranks = {bytes(characters[c] for c in name): i for name, i in vocabulary.items() if i not in special}
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.vocab_size())]
+        self.sizes_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes_a[list(ranks.values())] = [len(data) for data in ranks]
+        self.sizes_b = np.array([len(data) for data in self.b_bytes])
+        # How an id is written inside a group and at the end of its side of a group.
+        self.written = [f"{i}{end}".encode() for ends, n in ((",|", len(self.sizes_a)), (",;", len(self.sizes_b))) for i in range(n) for end in ends]
+        self.known: dict[str, tuple[list[int], list[int]] | None] = {}
 
     def learn(self, words: list[str]) -> None:
-        """Align words that begin with a space; the second tokenizer adds that space itself."""
-        ours = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        theirs = [ids or [self.b.piece_to_id("▁")] for ids in self.b.encode([w[1:] for w in words], num_threads=1)]  # a last space has no text
-        for word, a, b in zip(words, ours, theirs, strict=True):
-            data = word.encode()
-            sound = b"".join([self.a_bytes[i] for i in a]) == data == b"".join([self.b_bytes[i] for i in b])
-            left, right, groups = aligned_tokens(a, b, self.a_bytes, self.b_bytes) if sound else ([], [], [])
-            self.known[word] = Aligned(sound, len(a), len(b), len(groups), left, right, ";".join(groups))
-
-    def texts(self, texts: list[str]) -> list[list[Aligned]]:
-        """The aligned words of every text; none if a tokenizer can't rebuild it."""
+        """Tokenise words that begin with a space, which B adds itself. One that B doesn't rebuild has no tokens; A rebuilds all."""
+        space = [self.b.piece_to_id("▁")]  # a lone space has no text for B
+        for word, b in zip(words, self.b.encode([w[1:] for w in words], num_threads=1), strict=True):
+            b = b or space
+            same = b"".join([self.b_bytes[i] for i in b]) == word.encode()
+            self.known[word] = (self.a.encode_ordinary(word), b) if same else None
+
+    def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of both tokenizers for all texts in a row, and the bytes that each text has in them."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         split = [WORD_START.split(" " + text) for text in texts]
-        self.learn(list(dict.fromkeys(w for words in split for w in words if w not in self.known)))
+        self.learn([w for w in dict.fromkeys(chain.from_iterable(split)) if w not in self.known])
         found = [[self.known[w] for w in words] for words in split]
-        return [words if all(w.sound for w in words) else [] for words in found]
-
-
-def _lists(values: list[list[int]]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, values)])
-    flat = np.fromiter(chain.from_iterable(values), np.int32, int(ends[-1]))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+        sound = [None not in words for words in found]
+        flat = [w for words, good in zip(found, sound, strict=True) if good for w in words]
+        a, b = (np.fromiter(chain.from_iterable([w[side] for w in flat]), np.int64) for side in (0, 1))
+        return a, b, np.array([1 + len(t.encode()) if good else 0 for t, good in zip(texts, sound, strict=True)], np.int64)
+
+    def cut(self, texts: list[str]) -> Cut:
+        """Align the texts: tokens of both sides end together between groups, and are linked where they overlap."""
+        a, b, sizes = self.tokens(texts)
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        last = np.searchsorted(ends_b, ends_a)  # the last token of b that overlaps each one of a
+        closed_a, closed_b = (ends_b[last] == ends_a if len(a) else np.zeros(0, bool)), np.zeros(len(b), bool)
+        closed_b[last[closed_a]] = True
+        first = np.concatenate([[0], (last + closed_a)[:-1]])[:len(a)]
+        links = last - first + 1
+        total = np.concatenate([[0], np.cumsum(links)])
+        b_of_link = np.arange(total[-1]) + np.repeat(first - total[:-1], links)
+
+        group_ends_a, group_ends_b = np.flatnonzero(closed_a) + 1, np.flatnonzero(closed_b) + 1
+        order = np.zeros(len(a) + len(b), np.int64)
+        earlier = np.concatenate([[0], group_ends_b])
+        order[np.arange(len(a)) + earlier[np.cumsum(closed_a) - closed_a]] = 2 * a + closed_a
+        if len(b):
+            order[np.arange(len(b)) + group_ends_a[np.cumsum(closed_b) - closed_b]] = 2 * (b + len(self.sizes_a)) + closed_b
+
+        ends = np.cumsum(sizes)
+        to_a, to_b = np.searchsorted(ends_a, ends, "right"), np.searchsorted(ends_b, ends, "right")
+        counted = lambda n: np.diff(n, prepend=0)
+        digests, at = [], 0
+        for to in (to_a + to_b).tolist():
+            groups = b"".join([self.written[i] for i in order[at:to].tolist()])
+            digests.append(hashlib.sha256(groups[:-1]).hexdigest() if groups else "")
+            at = to
+        return Cut(counted(to_a), counted(to_b), counted(np.concatenate([[0], np.cumsum(closed_a)])[to_a]), counted(total[to_a]),
+                   digests, np.repeat(a, links), b[b_of_link])
 
 
 def aligned_texts(texts: DataFrame, byte_bpe: str, pieces: bytes) -> DataFrame:
@@ -116,32 +124,30 @@ def aligned_texts(texts: DataFrame, byte_bpe: str, pieces: bytes) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 own = part["text"].to_pylist()
-                found = aligner.texts(own)
-                total = lambda name: pa.array([sum(getattr(w, name) for w in words) for words in found], pa.int64())
-                a, b = ([list(chain.from_iterable(getattr(w, side) for w in words)) for words in found] for side in "ab")
+                cut = aligner.cut(own)
+                ends = pa.array(np.concatenate([[0], np.cumsum(cut.n_links)]), pa.int32())
                 yield pa.RecordBatch.from_pydict({
                     "digest": pa.array([hashlib.sha256(t.encode()).digest() for t in own], pa.binary()), "copies": part["copies"],
-                    "n_a": total("n_a"), "n_b": total("n_b"), "n_groups": total("n_groups"),
-                    "groups_sha256": pa.array([hashlib.sha256(";".join([w.groups for w in words]).encode()).hexdigest() if words else ""
-                                               for words in found]),
-                    "a": _lists(a), "b": _lists(b)})
+                    "n_a": cut.n_a, "n_b": cut.n_b, "n_groups": cut.n_groups, "n_links": cut.n_links, "groups_sha256": cut.digests,
+                    **{side: pa.ListArray.from_arrays(ends, pa.array(getattr(cut, side), pa.int32())) for side in "ab"}})
 
-    return texts.mapInArrow(run, "digest binary, copies long, n_a long, n_b long, n_groups long, groups_sha256 string, "
-                                 "a array<int>, b array<int>")
+    return texts.mapInArrow(run, "digest binary, copies long, n_a long, n_b long, n_groups long, n_links long, "
+                                 "groups_sha256 string, a array<int>, b array<int>")
 
 
-def _codes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Every link of a batch as one number, and where each text's links end."""
-    a, b = (batch[side].flatten().to_numpy().astype(np.int64) for side in "ab")
-    return a << 32 | b, np.cumsum(batch["a"].value_lengths().to_numpy())
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A few texts at a time: their rows, every link as one number, and where each text's links end."""
+    for batch in batches:
+        for part in slices(batch, "a"):
+            a, b = (part[side].flatten().to_numpy().astype(np.int64) for side in "ab")
+            yield part, a << 32 | b, np.cumsum(part["a"].value_lengths().to_numpy())
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """(link, n): how many links of all texts, copies counted, join the same two ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, ends = _codes(batch)
+        for batch, codes, ends in _links(batches):
             copies = np.repeat(batch["copies"].to_numpy(), np.diff(ends, prepend=0))
             order = np.argsort(codes)
             starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
@@ -155,7 +161,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def align_tokenizers(docs: DataFrame, byte_bpe: str, pieces: str, common_links: int = 1_000_000) -> DataFrame:
     """Compare a byte-level BPE (A, a tokenizers file) with a piece model (B, a sentencepiece file) on every text.
 
-    A encodes a space and the text, B the text, to which it adds the space; special tokens are plain
+    A's ids follow the order of its merges. A encodes a space and the text, B the text, to which it adds the space; special tokens are plain
     text. Byte offsets where tokens of both end cut the tokens into groups. Two tokens are linked if
     their bytes overlap; a link's count is how many links of the whole corpus join the same two ids. Returns per document
     doc_id, n_a, n_b, n_groups, n_links, n_best (links whose count is the highest of their B id),
@@ -179,8 +185,7 @@ def align_tokenizers(docs: DataFrame, byte_bpe: str, pieces: str, common_links:
     links, n, top = (np.append(common[c].to_numpy(), end) for c, end in (("link", np.int64(2**63 - 1)), ("n", 0), ("top", False)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, ends = _codes(batch)
+        for batch, codes, ends in _links(batches):
             at = np.searchsorted(links, codes)
             at[links[at] != codes] = len(links) - 1
             add = lambda values: pa.array(np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[np.append(0, ends)]))
@@ -193,8 +198,7 @@ def align_tokenizers(docs: DataFrame, byte_bpe: str, pieces: str, common_links:
         measure, "digest binary, n_best long, count_sum long, rare array<long>"), "aligned_measures")
     others = (measured.select("digest", F.explode("rare").alias("link")).join(rated, "link").groupBy("digest")
               .agg(F.count_if("top").alias("more_best"), F.sum("n").alias("more_sum")))
-    whole = stored(aligned.drop("a", "b", "copies").withColumn("n_links", F.col("n_a") + F.col("n_b") - F.col("n_groups"))
-                   .join(measured.drop("rare"), "digest").join(others, "digest", "left").select(
+    whole = stored(aligned.drop("a", "b", "copies").join(measured.drop("rare"), "digest").join(others, "digest", "left").select(
         "digest", "n_a", "n_b", "n_groups", "n_links", (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
         (F.col("count_sum") + F.coalesce("more_sum", F.lit(0))).alias("count_sum"), "groups_sha256"), "aligned_results")
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
