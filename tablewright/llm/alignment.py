@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -21,6 +22,7 @@ from tablewright.storage import stored
 # Neither tokenizer joins anything across the place before a space that follows another character than white space.
 WORD_START = re.compile(r"(?<=\S)(?= )")
 CACHED_WORDS = 200_000
+SLICE = 1 << 19  # bytes of text, or links, that are worked on at a time
 
 
 def byte_characters() -> dict[str, int]:
@@ -63,7 +65,7 @@ class Aligner:
         self.sizes_b = np.array([len(data) for data in self.b_bytes])
         # How an id is written inside a group and at the end of its side of a group.
         self.written = [f"{i}{end}".encode() for ends, n in ((",|", len(self.sizes_a)), (",;", len(self.sizes_b))) for i in range(n) for end in ends]
-        self.known: dict[str, tuple[list[int], list[int]] | None] = {}
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}  # ids as 32-bit integers
 
     def learn(self, words: list[str]) -> None:
         """Tokenise words that begin with a space, which B adds itself. One that B doesn't rebuild has no tokens; A rebuilds all."""
@@ -71,7 +73,7 @@ class Aligner:
         for word, b in zip(words, self.b.encode([w[1:] for w in words], num_threads=1), strict=True):
             b = b or space
             same = b"".join([self.b_bytes[i] for i in b]) == word.encode()
-            self.known[word] = (self.a.encode_ordinary(word), b) if same else None
+            self.known[word] = (array("i", self.a.encode_ordinary(word)).tobytes(), array("i", b).tobytes()) if same else None
 
     def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of both tokenizers for all texts in a row, and the bytes that each text has in them."""
@@ -82,7 +84,7 @@ class Aligner:
         found = [[self.known[w] for w in words] for words in split]
         sound = [None not in words for words in found]
         flat = [w for words, good in zip(found, sound, strict=True) if good for w in words]
-        a, b = (np.fromiter(chain.from_iterable([w[side] for w in flat]), np.int64) for side in (0, 1))
+        a, b = (np.frombuffer(b"".join([w[side] for w in flat]), np.int32).astype(np.int64) for side in (0, 1))
         return a, b, np.array([1 + len(t.encode()) if good else 0 for t, good in zip(texts, sound, strict=True)], np.int64)
 
     def cut(self, texts: list[str]) -> Cut:
@@ -122,7 +124,7 @@ def aligned_texts(texts: DataFrame, byte_bpe: str, pieces: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_bpe, pieces)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 own = part["text"].to_pylist()
                 cut = aligner.cut(own)
                 ends = pa.array(np.concatenate([[0], np.cumsum(cut.n_links)]), pa.int32())
@@ -138,7 +140,7 @@ def aligned_texts(texts: DataFrame, byte_bpe: str, pieces: bytes) -> DataFrame:
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """A few texts at a time: their rows, every link as one number, and where each text's links end."""
     for batch in batches:
-        for part in slices(batch, "a"):
+        for part in slices(batch, "a", SLICE):
             a, b = (part[side].flatten().to_numpy().astype(np.int64) for side in "ab")
             yield part, a << 32 | b, np.cumsum(part["a"].value_lengths().to_numpy())
 

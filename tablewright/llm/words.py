@@ -45,13 +45,13 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into row slices of about SLICE_BYTES of text (one row at least)."""
+def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into row slices of about ``most`` bytes of a text column, or entries of a list column (one row at least)."""
     size = np.cumsum(_offsets(batch.column(text))[1:] - _offsets(batch.column(text))[:-1])
     at = 0
     while at < batch.num_rows:
         before = size[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(size, before + SLICE_BYTES, "right")))
+        to = max(at + 1, int(np.searchsorted(size, before + most, "right")))
         yield batch.slice(at, to - at)
         at = to
 
