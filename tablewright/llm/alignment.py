@@ -119,44 +119,53 @@ class Aligner:
 
 
 def aligned_texts(texts: DataFrame, byte_bpe: str, pieces: bytes) -> DataFrame:
-    """Tokenise and align (text, copies): its digest, copies, sizes, the digest of its groups and its links."""
+    """Tokenise and align (text, copies): its digest, copies, sizes, the digest of its groups and its links.
+
+    ``links`` holds the distinct linked pairs of ids, each as one 64-bit number, then how often each
+    occurs in the text, compressed.
+    """
+    import zstandard
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_bpe, pieces)
+        aligner, packer = Aligner(byte_bpe, pieces), zstandard.ZstdCompressor(level=1)
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 own = part["text"].to_pylist()
                 cut = aligner.cut(own)
-                ends = pa.array(np.concatenate([[0], np.cumsum(cut.n_links)]), pa.int32())
+                codes = np.split(cut.a << 32 | cut.b, np.cumsum(cut.n_links)[:-1])
                 yield pa.RecordBatch.from_pydict({
                     "digest": pa.array([hashlib.sha256(t.encode()).digest() for t in own], pa.binary()), "copies": part["copies"],
                     "n_a": cut.n_a, "n_b": cut.n_b, "n_groups": cut.n_groups, "n_links": cut.n_links, "groups_sha256": cut.digests,
-                    **{side: pa.ListArray.from_arrays(ends, pa.array(getattr(cut, side), pa.int32())) for side in "ab"}})
+                    "links": pa.array([packer.compress(np.concatenate(np.unique(c, return_counts=True)).tobytes()) for c in codes], pa.binary())})
 
     return texts.mapInArrow(run, "digest binary, copies long, n_a long, n_b long, n_groups long, n_links long, "
-                                 "groups_sha256 string, a array<int>, b array<int>")
+                                 "groups_sha256 string, links binary")
+
 
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """A few texts at a time: their rows, every distinct link, how often it occurs, and where each text's links end."""
+    import zstandard
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """A few texts at a time: their rows, every link as one number, and where each text's links end."""
+    reader = zstandard.ZstdDecompressor()
     for batch in batches:
-        for part in slices(batch, "a", SLICE):
-            a, b = (part[side].flatten().to_numpy().astype(np.int64) for side in "ab")
-            yield part, a << 32 | b, np.cumsum(part["a"].value_lengths().to_numpy())
+        for part in slices(batch, "links", SLICE):
+            halves = [np.frombuffer(reader.decompress(x), np.int64).reshape(2, -1) for x in part["links"].to_pylist()]
+            codes, times = np.concatenate(halves, axis=1)
+            yield part, codes, times, np.cumsum([h.shape[1] for h in halves])
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """(link, n): how many links of all texts, copies counted, join the same two ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, codes, ends in _links(batches):
-            copies = np.repeat(batch["copies"].to_numpy(), np.diff(ends, prepend=0))
+        for batch, codes, times, ends in _links(batches):
+            copies = times * np.repeat(batch["copies"].to_numpy(), np.diff(ends, prepend=0))
             order = np.argsort(codes)
             starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
             if len(starts):
                 yield pa.RecordBatch.from_pydict({"link": pa.array(codes[order[starts]]), "n": pa.array(np.add.reduceat(copies[order], starts))})
 
-    parts = aligned.select("copies", "a", "b").mapInArrow(run, "link long, n long")
+    parts = aligned.select("copies", "links").mapInArrow(run, "link long, n long")
     return parts.groupBy("link").agg(F.sum("n").alias("n"))
 
 
@@ -187,20 +196,21 @@ def align_tokenizers(docs: DataFrame, byte_bpe: str, pieces: str, common_links:
     links, n, top = (np.append(common[c].to_numpy(), end) for c, end in (("link", np.int64(2**63 - 1)), ("n", 0), ("top", False)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, codes, ends in _links(batches):
+        for batch, codes, times, ends in _links(batches):
             at = np.searchsorted(links, codes)
             at[links[at] != codes] = len(links) - 1
-            add = lambda values: pa.array(np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[np.append(0, ends)]))
+            upto = lambda values: np.append(0, np.cumsum(values))[np.append(0, ends)]
             rare = at == len(links) - 1
+            others = pa.StructArray.from_arrays([pa.array(codes[rare]), pa.array(times[rare])], ["link", "times"])
             yield pa.RecordBatch.from_pydict({
-                "digest": batch["digest"], "n_best": add(top[at]), "count_sum": add(n[at]),
-                "rare": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare))[np.append(0, ends)], pa.int32()), pa.array(codes[rare]))})
-
-    measured = stored(aligned.select("digest", "a", "b").mapInArrow(
-        measure, "digest binary, n_best long, count_sum long, rare array<long>"), "aligned_measures")
-    others = (measured.select("digest", F.explode("rare").alias("link")).join(rated, "link").groupBy("digest")
-              .agg(F.count_if("top").alias("more_best"), F.sum("n").alias("more_sum")))
-    whole = stored(aligned.drop("a", "b", "copies").join(measured.drop("rare"), "digest").join(others, "digest", "left").select(
+                "digest": batch["digest"], "n_best": np.diff(upto(times * top[at])), "count_sum": np.diff(upto(times * n[at])),
+                "rare": pa.ListArray.from_arrays(pa.array(upto(rare), pa.int32()), others)})
+
+    measured = stored(aligned.select("digest", "links").mapInArrow(
+        measure, "digest binary, n_best long, count_sum long, rare array<struct<link:long,times:long>>"), "aligned_measures")
+    others = (measured.select("digest", F.inline("rare")).join(rated, "link").groupBy("digest")
+              .agg(F.sum(F.when(F.col("top"), F.col("times"))).alias("more_best"), F.sum(F.col("times") * F.col("n")).alias("more_sum")))
+    whole = stored(aligned.drop("links", "copies").join(measured.drop("rare"), "digest").join(others, "digest", "left").select(
         "digest", "n_a", "n_b", "n_groups", "n_links", (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
         (F.col("count_sum") + F.coalesce("more_sum", F.lit(0))).alias("count_sum"), "groups_sha256"), "aligned_results")
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
