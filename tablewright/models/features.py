@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (PCA, OneHotEncoder, SQLTransformer, StandardScaler,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.models.components import PrincipalComponents
 from tablewright.operators.profile import cardinality_profile
 
 
@@ -223,26 +222,12 @@ def encoding_stages(roles: ColumnRoles, invalid: str = "skip", pca_k: int | None
                                      withStd=True, withMean=False))
         current = "scaled_features"
     if pca_k:
-        stages.append(PCA(k=pca_k, inputCol=current, outputCol="features"))
+        stages.append(PrincipalComponents(k=pca_k, inputCol=current, outputCol="features"))
     else:
         stages.append(VectorAssembler(inputCols=[current], outputCol="features"))
     return stages
 
 
-def scaled_vector_pipeline(cols: Sequence[str], pca_k: int | None = None) -> Pipeline:
-    """Assemble numeric columns, divide by sample deviation, optionally project on ``pca_k``."""
-    stages = [assemble_features(cols, out="raw_features"),
-              StandardScaler(inputCol="raw_features", outputCol="scaled_features",
-                             withStd=True, withMean=False)]
-    if pca_k:
-        stages.append(PCA(k=pca_k, inputCol="scaled_features", outputCol="pca_features"))
-    return Pipeline(stages=stages)
-
-
-def explained_variance(model: PipelineModel) -> list[float]:
-    return list(model.stages[-1].explainedVariance.toArray())
-
-
 # ------------------------------------------------------------------ splits
 
 # Multiplicative (Fibonacci) hashing modulo 2^53: the multiplier is the odd integer just

@@ -14,6 +14,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.models.recommend import recommend_unseen
 from tablewright.storage import checkpoint_root, read_table
 
 
@@ -59,3 +60,12 @@ def rating_als_holdout_tuning(spark: SparkSession, tables: str, grid=((14, 0.19)
             for i, (r, g) in enumerate(grid)]
     return spark.createDataFrame(rows, "rank int, reg_param double, validation_rmse double, "
                                        "chosen boolean, test_rmse double")
+
+
+def film_recommendations(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """For every user, the ``k`` films never rated that a factorisation of all ratings predicts to be liked most."""
+    ratings = _ratings(spark, tables)
+    model = als(blocks=rating_blocks(spark)).fit(ratings)
+    seen = ratings.select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"))
+    best = recommend_unseen(model.userFactors, model.itemFactors, seen, k)
+    return best.select(F.col("user").alias("user_id"), "rank", F.col("item").alias("movie_id"), "prediction")

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.models.outliers import ClusterOutliers, fit_cluster_outliers
 from tablewright.operators.parse import MEASURES, parse_feed
 from tablewright.plans.flowers import FEED_LINE_PARSE_SQL
-from tablewright.storage import run_dir
-from tablewright.streaming.jobs import (closed_and_open_windows, parsed_feed, route_messages,
-                                        run_to_files, stream_table, windowed_counts)
+from tablewright.storage import read_table, run_dir
+from tablewright.streaming.jobs import (added_windows, closed_and_open_windows, parsed_feed, route_messages, run_to_files,
+                                        stream_table, window_count_parts, windowed_counts)
 
 
 def _dirs(spark: SparkSession, job: str, target: str | None, checkpoint: str | None):
@@ -24,13 +25,16 @@ def _dirs(spark: SparkSession, job: str, target: str | None, checkpoint: str | N
 
 def feed_species_window_counts(spark: SparkSession, tables: str, target: str | None = None,
                                checkpoint: str | None = None, files_per_batch: int = 1000, size: str = "7 seconds",
-                               watermark: str = "15 minutes") -> DataFrame:
-    """Valid feed lines per species in tumbling event-time windows; closed windows are
-    emitted by the stream, the ones still open when the input ends are read from state."""
+                               watermark: str | None = None) -> DataFrame:
+    """Valid feed lines per species in tumbling event-time windows, whatever the order in which files are read.
+
+    The input is taken to have ended, so all windows are closed. While it goes on, ``watermark`` ('15
+    minutes') leaves out the windows that may still get lines.
+    """
     target, checkpoint = _dirs(spark, "feed_species_window_counts", target, checkpoint)
     feed = parsed_feed(stream_table(spark, tables, "feed_lines", max_files_per_trigger=files_per_batch))
-    run_to_files(windowed_counts(feed, "event_time", "species", size, watermark), target, checkpoint)
-    return closed_and_open_windows(spark, target, checkpoint, "species", "count")
+    run_to_files(window_count_parts(feed, "event_time", "species", size), target, checkpoint)
+    return added_windows(spark, target, checkpoint, "species", "count", watermark)
 
 
 def feed_processing_time_counts(spark: SparkSession, tables: str, target: str | None = None,
@@ -64,13 +68,38 @@ def message_routing(spark: SparkSession, tables: str, target: str | None = None,
 
 def message_label_window_counts(spark: SparkSession, tables: str, target: str | None = None,
                                 checkpoint: str | None = None, files_per_batch: int = 1000, size: str = "1 minute",
-                                watermark: str = "5 minutes") -> DataFrame:
-    """Routed messages per target topic in one-minute event-time windows."""
+                                watermark: str | None = None) -> DataFrame:
+    """Routed messages per target topic in one-minute event-time windows, read in any order.
+
+    The input is taken to have ended; ``watermark`` ('5 minutes') leaves out windows that may still get messages.
+    """
     target, checkpoint = _dirs(spark, "message_label_window_counts", target, checkpoint)
     routed = route_messages(stream_table(spark, tables, "topic_messages", max_files_per_trigger=files_per_batch))
-    counts = windowed_counts(routed, "timestamp", "topic", size, watermark, out="messages")
-    run_to_files(counts, target, checkpoint)
-    return closed_and_open_windows(spark, target, checkpoint, "topic", "messages")
+    run_to_files(window_count_parts(routed, "timestamp", "topic", size, "messages"), target, checkpoint)
+    return added_windows(spark, target, checkpoint, "topic", "messages", watermark)
+
+
+def fit_feed_outliers(spark: SparkSession, tables: str, path: str, k: int = 3) -> str:
+    """Fit the cluster model of the feed's valid readings in a batch and save it to ``path``."""
+    readings = parsed_feed(read_table(spark, tables, "feed_lines"))
+    fit_cluster_outliers(readings, MEASURES, k).write().save(path)
+    return path
+
+
+def feed_stream_outlier_routing(spark: SparkSession, tables: str, model: str | None = None, target: str | None = None,
+                                checkpoint: str | None = None, files_per_batch: int = 1000, threshold: float = 3.0) -> DataFrame:
+    """Score arriving readings with a saved cluster model and send each to the outlier or the normal topic.
+
+    ``model`` is the path of a model that ``fit_feed_outliers`` saved; without one, it is fitted and saved first. The
+    stream loads it and never fits again, so a restart scores as before. A reading is an outlier if its z is above
+    ``threshold``. The sink is partitioned by topic; what was delivered is returned.
+    """
+    target, checkpoint = _dirs(spark, "feed_stream_outlier_routing", target, checkpoint)
+    saved = ClusterOutliers.load(model or fit_feed_outliers(spark, tables, f"{run_dir(spark, 'feed_outlier_model')}/model"))
+    scored = saved.transform(parsed_feed(stream_table(spark, tables, "feed_lines", max_files_per_trigger=files_per_batch)))
+    topic = F.when(F.col("z") > threshold, "outlier").otherwise("normal").alias("topic")
+    run_to_files(scored.select("line_id", "cluster", "distance", "z", topic), target, checkpoint, partition_by=["topic"])
+    return spark.read.parquet(target).select("line_id", "cluster", "distance", "z", "topic")
 
 
 def feed_lines_stream_parse(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,

@@ -8,8 +8,6 @@ to clear anything it did not make itself.
 
 from __future__ import annotations
 
-import hashlib
-import os
 import tempfile
 import uuid
 
@@ -47,12 +45,6 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
-def source_tag(tables: str) -> str:
-    """A short stable tag of an input folder, for names of tables derived from it."""
-    path = tables if "://" in tables or tables.startswith("file:") else os.path.abspath(tables)
-    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:10]
-
-
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared storage and read it back.
 

@@ -74,6 +74,21 @@ def windowed_counts(df: DataFrame, time_col: str | Column, key: str, size: str,
                       F.col("window.end").alias("window_end"), key, out)
 
 
+def window_count_parts(df: DataFrame, time_col: str, key: str, size: str, out: str = "count",
+                       kept: str = "1 hour") -> DataFrame:
+    """Counts per key and tumbling event-time window of what arrived in one micro-batch.
+
+    Files of a backlog may come in any order, so a watermark on event time would drop the
+    rows of a file that is read late. Here only the arrival time is watermarked: a part is written
+    once ``kept`` has passed since its micro-batch, and no row is ever too late. ``added_windows``
+    adds the parts up.
+    """
+    arrived = df.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", kept)
+    parts = arrived.groupBy("_arrival", F.window(time_col, size), key).agg(
+        F.count(F.lit(1)).alias(out), F.max(time_col).alias("latest"))
+    return parts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), key, out, "latest")
+
+
 def route_messages(df: DataFrame, routes: Mapping[str, str] | None = None,
                    dead_letter: str | None = None) -> DataFrame:
     """Send ``payload,label`` messages to a topic chosen by the exact label.
@@ -139,6 +154,27 @@ def topic_sink(df: DataFrame, options: Mapping[str, str], checkpoint: str) -> St
             .option("checkpointLocation", checkpoint).start())
 
 
+def added_windows(spark: SparkSession, target: str, checkpoint: str, key: str, out: str,
+                  watermark: str | None = None) -> DataFrame:
+    """Whole window counts from the parts a stream has written and those still in its state store.
+
+    With ``watermark``, only the windows that have closed: those that end at least that long before the
+    latest event seen. Without it the input has ended, and all windows are closed. Nothing is written, so a
+    restart that reads more input changes the counts only by what it read.
+    """
+    written = spark.read.parquet(target)
+    state = spark.read.format("statestore").load(checkpoint)
+    count, latest = (f.name for f in state.schema["value"].dataType.fields)
+    waiting = state.select(F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+                           F.col(f"key.{key}").alias(key), F.col("value").getField(count).alias(out),
+                           F.col("value").getField(latest).alias("latest"))
+    parts = written.unionByName(waiting)
+    if watermark:
+        seen = parts.agg(F.max("latest").alias("seen"))  # one row
+        parts = parts.join(F.broadcast(seen), F.col("window_end") <= F.col("seen") - F.expr(f"INTERVAL {watermark}"))
+    return parts.groupBy("window_start", "window_end", key).agg(F.sum(out).alias(out))
+
+
 def closed_and_open_windows(spark: SparkSession, target: str, checkpoint: str,
                             key: str, out: str, fmt: str = "parquet") -> DataFrame:
     """All windows once the input has ended: the closed windows the stream wrote, plus

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tablewright.operators.sync import (publish_table, snapshot_changes, snapshot_sync,
@@ -33,6 +35,32 @@ def test_existing_update_matches_sql_twice(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/qa").count() == incoming.count() - validate_keys(incoming, "staff_id", ["section"])[0].count()
 
 
+@pytest.mark.parametrize("job,sql", [
+    (staff.staff_snapshot_sync, staff.STAFF_SNAPSHOT_SYNC_SQL),
+    (staff.staff_plain_upsert, staff.STAFF_PLAIN_UPSERT_SQL),
+    (staff.staff_existing_update, staff.STAFF_EXISTING_UPDATE_SQL),
+])
+def test_jobs_follow_changed_snapshots(spark, scratch, job, sql):
+    # Made-up staff; the second snapshots share only one key with the first.
+    for rows in ([(1, "Ada", "1", "current"), (2, "Bo", "1", "current"), (2, "Bo", "2", "incoming"), (3, "Cy", None, "incoming")],
+                 [(3, "Cy", "4", "current"), (9, "Di", "4", "current"), (9, "Di", None, "incoming"), (8, "Ed", "1", "incoming")]):
+        spark.createDataFrame(rows, "staff_id long, name_surname string, section string, snapshot string").write.mode(
+            "overwrite").parquet(f"{scratch}/staff_snapshots.parquet")
+        spark.catalog.clearCache()
+        files = spark.read.parquet(f"{scratch}/staff_snapshots.parquet")
+        table = f"{scratch}/sql-{rows[0][0]}"
+        os.makedirs(table)
+        files.toPandas().to_parquet(f"{table}/staff_snapshots.parquet")
+        assert_same(job(spark, scratch), sql, table)
+
+
+def test_a_named_table_becomes_the_incoming_snapshot(spark, sf001, scratch):
+    old = spark.createDataFrame([(-5, "gone", "1")], "staff_id long, name_surname string, section string")
+    publish_table(spark, old, "staff_older_case", f"{scratch}/t")
+    got = staff.staff_snapshot_sync(spark, sf001, table="staff_older_case", root=f"{scratch}/t")
+    assert got.where("staff_id = -5").count() == 0 and got.count() > 100
+
+
 def test_movements_match_sql(spark, sf001):
     assert_same(staff.staff_section_movements(spark, sf001), staff.STAFF_SECTION_MOVEMENTS_SQL, sf001)
 

@@ -1,9 +1,11 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tablewright.models.outliers import ClusterOutliers
 from tablewright.plans import streams
 from tablewright.streaming.jobs import (closed_and_open_windows, parsed_feed, route_messages,
                                         run_to_files, stream_table, windowed_counts)
@@ -92,13 +94,37 @@ def test_routing_rules(spark):
 def test_part_files_and_restart_equal_batch(spark, sf001, scratch, job, sql):
     name, order = ("topic_messages", "timestamp") if "message" in job.__name__ else ("feed_lines", "line_id")
     table = spark.read.parquet(f"{sf001}/{name}.parquet").withColumn("part", F.ntile(6).over(Window.orderBy(order))).persist()
-    for part in range(1, 7):
+    for part in (5, 1, 6, 3, 2, 4):  # the latest rows come first, and each part is a micro-batch
         table.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
-        if part in (4, 6):  # the stream stops after four parts and goes on with the rest
+        if part in (3, 4):  # the stream stops after four parts and goes on with the rest
             out = job(spark, scratch, target=f"{scratch}/out", checkpoint=f"{scratch}/ckpt", files_per_batch=1)
     assert_same(out, sql, sf001)
 
 
+def test_a_watermark_leaves_out_open_windows(spark, sf001, scratch):
+    done = streams.feed_species_window_counts(spark, sf001, f"{scratch}/out", f"{scratch}/ckpt")
+    closed = streams.feed_species_window_counts(spark, sf001, f"{scratch}/out", f"{scratch}/ckpt", watermark="15 minutes")
+    last = parsed_feed(spark.read.parquet(f"{sf001}/feed_lines.parquet")).agg(F.max("event_time")).first()[0]
+    want = done.where(F.col("window_end") <= F.lit(last) - F.expr("INTERVAL 15 minutes"))
+    assert 0 < want.count() < done.count() and want.exceptAll(closed).count() == closed.exceptAll(want).count() == 0
+
+
+def test_readings_are_routed_by_the_saved_model(spark, sf001, scratch):
+    lines = spark.read.parquet(f"{sf001}/feed_lines.parquet").repartition(4, "line_id").persist()
+    model = streams.fit_feed_outliers(spark, sf001, f"{scratch}/model")
+    for part in range(4):  # the stream stops after three files; refitting on them would give another model
+        lines.where(F.pmod("line_id", F.lit(4)) == part).coalesce(1).write.mode("append").parquet(f"{scratch}/feed_lines.parquet")
+        if part >= 2:
+            got = streams.feed_stream_outlier_routing(spark, scratch, model, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1)
+    batch = ClusterOutliers.load(model).transform(parsed_feed(lines))
+    want = batch.select("line_id", "cluster", "distance", "z", F.when(F.col("z") > 3, "outlier").otherwise("normal").alias("topic"))
+    assert got.count() == want.count() and want.exceptAll(got).count() == 0
+    rows = got.toPandas()
+    assert set(rows["topic"]) == {"outlier", "normal"}
+    for _, own in rows.groupby("cluster"):
+        assert np.allclose(own["z"], (own["distance"] - own["distance"].mean()).abs() / own["distance"].std())
+
+
 def test_arriving_text_files_are_parsed_or_quarantined_once(spark, scratch):
     # Feed lines made up for the test; the second lot arrives after the stream has stopped.
     good = "5.5,2.5,4.0,1.5,versicolor,2024-03-01 10:00:00"
