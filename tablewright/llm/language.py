@@ -51,11 +51,9 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], least_mar
     Returns doc_id, best_lang, score (the share of bytes saved against the second-best
     language, 0 to 1; 1 if there is one language only) and lang: best_lang, or ``und``
     if the score is under ``least_margin``. A null text or one without a letter is
-    ``und`` with score 0. Ties go to the language that comes first in ``dictionaries``; only doc_id and text
+    ``und`` with score 0, and so is every text if ``dictionaries`` is empty. Ties go to the language that comes first in ``dictionaries``; only doc_id and text
     are read; repeated rows give repeated results, an empty table none.
     """
-    if not dictionaries:
-        raise ValueError("no language was learned")
     names = list(dictionaries)
     key = docs.schema["doc_id"].dataType.simpleString()
 
@@ -70,7 +68,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], least_mar
         for batch in batches:
             best, score = [], []
             for text, letters in zip(batch["text"], batch["letters"], strict=True):
-                if not letters.as_py():
+                if not letters.as_py() or not packers:
                     best.append(UNDETERMINED)
                     score.append(0.0)
                     continue

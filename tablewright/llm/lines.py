@@ -14,10 +14,10 @@ from tablewright.llm.words import mix, slices
 from tablewright.storage import stored
 
 
-def line_runs(text: str | None, run_lines: int, long_words: int) -> np.ndarray:
+def line_runs(text: str | None, run_lines: int, long_words: int, least_words: int) -> np.ndarray:
     """The runs of filled lines to compare, one a row: fingerprint (the least line hash), own hash, first and end line.
 
-    Those are all runs of ``run_lines``, and shorter ones that hold ``long_words`` words or are
+    Those are all runs of ``run_lines`` with ``least_words`` words or more, and shorter ones that hold ``long_words`` words or are
     the whole text. One that two shorter runs cover is left out, as they stand for it.
     """
     lines = [s for x in (text or "").split("\n") if (s := x.strip())]
@@ -31,7 +31,8 @@ def line_runs(text: str | None, run_lines: int, long_words: int) -> np.ndarray:
         whole = np.zeros(len(windows), np.uint64)
         for j in range(n):
             whole = mix(whole + windows[:, j])
-        compared = (words[n:] - words[:-n] >= long_words) | (n in (run_lines, len(lines)))
+        least = 0 if n == len(lines) else least_words if n == run_lines else long_words
+        compared = words[n:] - words[:-n] >= least
         at = np.flatnonzero(compared & ~(covered[:-1] & covered[1:]))
         found.append(np.stack([windows.min(axis=1)[at].view(np.int64), whole[at].view(np.int64), at, at + n], axis=1))
         covered = compared
@@ -51,11 +52,12 @@ def without_runs(text: str, runs: list[dict]) -> tuple[str, int]:
     return "\n".join(x for x, g in zip(lines, gone.tolist(), strict=True) if not g), int(later.sum())
 
 
-def dedup_lines(docs: DataFrame, run_lines: int = 3, long_words: int = 50) -> DataFrame:
+def dedup_lines(docs: DataFrame, run_lines: int = 3, long_words: int = 50, least_words: int = 10) -> DataFrame:
     """All columns of ``docs``, with every later copy of a repeated run of lines deleted from ``text``.
 
-    A run is ``run_lines`` or more filled lines in a row, or fewer that hold ``long_words``
-    words or are the whole text, compared without white space at their ends; the copy in the
+    A run is ``run_lines`` or more filled lines in a row with at least ``least_words`` words in every
+    ``run_lines`` of them, so closing brackets and other trifles stay, or fewer lines that hold ``long_words``
+    words or are the whole text. Runs are compared without white space at their ends; the copy in the
     document with the least doc_id, and there the first one, stays. Column removed_lines
     counts the deleted filled lines. A null text stays null. Rows that repeat both doc_id and text are edited
     alike, so one that occurs twice as a whole keeps its text.
@@ -68,7 +70,7 @@ def dedup_lines(docs: DataFrame, run_lines: int = 3, long_words: int = 50) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found = [line_runs(x, run_lines, long_words) for x in part["text"].to_pylist()]
+                found = [line_runs(x, run_lines, long_words, least_words) for x in part["text"].to_pylist()]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part["doc_id"], "version": part["version"],
                     **{name: pa.array([x[:, i] for x in found], pa.list_(pa.int64()))

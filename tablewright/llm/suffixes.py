@@ -102,8 +102,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 12) ->
     document itself, the greatest) and first (whether the document has the least doc_id).
     Where part of a longer copied text is also in an earlier document, or in another place of
     the same one, that part is a passage of its own, and those beside it may overlap it.
-    Every passage of at least ``min_words`` words is found; one up to ``window`` - 1 words
-    shorter may be. Case doesn't count. Null and short texts have no passages; a document
+    Exactly the passages of at least ``min_words`` words are found. Case doesn't count. Null and short texts have no passages; a document
     that only repeats itself isn't reported, nor are rows that repeat a doc_id; an empty
     table gives no rows.
     """
@@ -133,5 +132,6 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 12) ->
     whole = near(near(spans, "doc_id", "first_word", -1, "l1"), "left.doc_id", "left.at", -1, "l2")
     whole = near(near(whole, "doc_id", "end_word", 1, "r1"), "right.doc_id", "right.at", 1, "r2")
     first, end = F.col("first_word") - _common(F.col("l1"), F.col("l2")), F.col("end_word") + _common(F.col("r1"), F.col("r2"))
-    return whole.select("doc_id", first.alias("first_word"), end.alias("end_word"), (end - first).alias("n_words"),
-                        F.col("left.doc_id").alias("other_doc_id"), (F.col("doc_id") < F.col("left.doc_id")).alias("first"))
+    found = whole.select("doc_id", first.alias("first_word"), end.alias("end_word"), (end - first).alias("n_words"),
+                         F.col("left.doc_id").alias("other_doc_id"), (F.col("doc_id") < F.col("left.doc_id")).alias("first"))
+    return found.where(F.col("n_words") >= min_words)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.arrays import matrix, summed
 from tablewright.llm.spectral import leading_components
 from tablewright.storage import stored
 
@@ -17,41 +18,6 @@ LARGEST = float(2**40)
 LEAST_SHARE = 1e-11  # of the whole variance; what is below is rounding
 
 
-def matrix(vectors: pa.Array) -> np.ndarray:
-    """Arrow lists of equal length as the rows of a matrix."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
-
-
-def summed(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
-    """The sum over all rows of a measure of batches of ``x``, a flat array of fixed length.
-
-    Every task sends one array; they are added up in two steps, so the driver gets a few, however
-    many tasks there are.
-    """
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                part = measure(matrix(batch["x"]))
-                total = part if total is None else total + part
-        if total is not None:
-            yield pa.RecordBatch.from_pydict({"x": pa.array([total])})
-
-    def more(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                part = matrix(batch["x"]).sum(axis=0)
-                total = part if total is None else total + part
-        if total is not None:
-            yield pa.RecordBatch.from_pydict({"x": pa.array([total])})
-
-    schema = f"x array<{kind}>"
-    parts = vectors.select("x").mapInArrow(first, schema)
-    parts = parts.repartition(F.spark_partition_id()).mapInArrow(more, schema)
-    return np.sum([row["x"] for row in parts.repartition(4).mapInArrow(more, schema).collect()], axis=0)
-
-
 def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
     """vec_id and x, the vector in whole numbers, of the rows that take part."""
     wide = F.transform("embedding", lambda c: F.floor(c.cast("double") * scale))

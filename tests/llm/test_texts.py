@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm.contamination import contaminated_documents
@@ -38,7 +37,7 @@ def test_passages_equal_all_windows(spark):
     assert wanted <= covered and wanted
     joined = {i: f" {' '.join(t)} " for i, t in texts.items()}
     for r in got:
-        assert r.n_words >= 39 and r.doc_id != r.other_doc_id
+        assert r.n_words >= 50 and r.doc_id != r.other_doc_id
         core = " ".join(texts[r.doc_id][r.first_word + 11:r.first_word + 28])
         assert any(f" {core} " in joined[i] for i in joined if i != r.doc_id)
 
@@ -76,7 +75,7 @@ def test_lines_equal_the_rule(spark):
     rng = random.Random(5)
     docs = {i: "\n".join(f"line {rng.randrange(14)}" for _ in range(rng.randrange(1, 25))) for i in range(60)}
     rows = [(i, t, 9) for i, t in docs.items()] + [(100, None, 9), (101, "", 9)]
-    got = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, SCHEMA + ", start int")).collect()}
+    got = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, SCHEMA + ", start int"), least_words=1).collect()}
     assert got == later_copies(docs, 3) | {100: None, 101: ""}
 
 
@@ -93,10 +92,18 @@ def test_long_lines_and_short_whole_texts_are_runs(spark):
 def test_lines_of_a_repeated_id_are_edited_apart(spark):
     run = "one\ntwo\nthree"
     rows = [(1, run), (2, "a\nb\nc\nd\n" + run), (2, "other\ntext"), (2, run + "\nend"), (3, None)]
-    got = [(r.doc_id, r.text, r.removed_lines) for r in dedup_lines(spark.createDataFrame(rows, SCHEMA)).collect()]
+    got = [(r.doc_id, r.text, r.removed_lines) for r in dedup_lines(spark.createDataFrame(rows, SCHEMA), least_words=1).collect()]
     assert sorted(got, key=str) == sorted([(1, run, 0), (2, "a\nb\nc\nd", 3), (2, "other\ntext", 0), (2, "end", 3), (3, None, 0)], key=str)
 
 
+def test_trifling_lines_stay(spark):
+    code = "while a:\n  if b:\n    {}\n    }}\n  }}\n}}\nreturn {};"
+    licence = "use this text as you like\nat your own risk\nand keep these lines in every copy"
+    rows = [(i, code.format(f"call{i}()", i) + f"\n{licence}") for i in range(3)]
+    got = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {0: rows[0][1], 1: code.format("call1()", 1), 2: code.format("call2()", 2)}
+
+
 def test_edited_copies_of_items_are_found(spark):
     rng = random.Random(11)
     items = [(i, " ".join(words(rng, 40, "b"))) for i in range(20)] + [(90, None), (91, " ")]
@@ -133,8 +140,9 @@ def test_languages(spark):
     asked = spark.createDataFrame([(1, text("aa")), (2, text("bb").upper()), (3, None), (4, "12 !"), (5, "")], SCHEMA)
     got = {r.doc_id: (r.best_lang, r.score) for r in identify_language(asked, language_dictionaries(known)).collect()}
     assert (got[1][0], got[2][0]) == ("aa", "bb") and got[3] == got[4] == got[5] == ("und", 0.0)
-    with pytest.raises(ValueError, match="no language"):
-        identify_language(asked, {})
+    nothing = identify_language(asked, {}).collect()
+    assert len(nothing) == 5 and {(r.best_lang, r.score, r.lang) for r in nothing} == {("und", 0.0, "und")}
+    assert identify_language(asked.limit(0), language_dictionaries(known.limit(0))).count() == 0
 
 
 def test_repeated_texts_teach_a_language_once(spark):
