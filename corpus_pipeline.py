@@ -16,14 +16,19 @@ from tablewright.llm.similar import similar_documents
 from tablewright.storage import read_table, stored
 
 
+# What is left of a document that nearly repeats another one, with a few edited lines, is a scrap.
+LEAST_LEFT = 0.3
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are neither poor nor toxic."""
     return score_quality(docs, read_table(spark, sf_dir, "labels")).where(~F.col("rejected")).select(*docs.columns)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without runs of lines seen before; one that has nothing left goes."""
-    edited = dedup_lines(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    """Documents without runs of lines seen before. One that keeps less than ``LEAST_LEFT`` of its text is a copy and goes."""
+    edited = dedup_lines(docs.withColumn("whole", F.length("text"))).where(
+        (F.col("removed_lines") == 0) | (F.length("text") >= LEAST_LEFT * F.col("whole")) & F.col("text").rlike(r"\S"))
     return edited.withColumn("n_chars", F.when(F.col("removed_lines") == 0, F.col("n_chars"))
                              .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
