@@ -148,15 +148,19 @@ class ColumnRoles:
     profile: list[tuple] = field(default_factory=list)
 
 
-def auto_encode(df: DataFrame, label: str, discard: Sequence[str]) -> ColumnRoles:
+def auto_encode(df: DataFrame, label: str, discard: Sequence[str], count_all: bool = True) -> ColumnRoles:
     """Decide each column's role and encoded width from one cardinality profile.
 
     Strings are categorical and every other type numeric; a categorical column is
     one-hot encoded when it has more than two values (NULL counting as one), and
-    is otherwise used as an index. Raises unless every column gets exactly one role.
+    is otherwise used as an index. Only text columns need their values counted for that;
+    without ``count_all`` the others report 0. Raises unless every column gets exactly one role.
     """
-    card = {r.column_name: (r.distinct_values, r.distinct_non_null)
-            for r in cardinality_profile(df).collect()}
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name != label and f.name not in discard]
+    card = dict.fromkeys(df.columns, (0, 0))
+    if count_all or texts:
+        card |= {r.column_name: (r.distinct_values, r.distinct_non_null)
+                 for r in cardinality_profile(df, None if count_all else texts).collect()}
     roles = ColumnRoles(label=label, discarded=list(discard))
     assigned: dict[str, list[str]] = {c: [] for c in df.columns}
     for f in df.schema.fields:

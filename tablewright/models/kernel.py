@@ -8,9 +8,9 @@ on z is then fitted to the epsilon-insensitive loss
 
     0.5 |w|^2 + C sum_i max(0, |y_i - w.z_i - w0| - epsilon).
 
-Every pass over the data happens on the executors: each partition turns its
-rows into features and returns partial sums (Gram matrix, gradient, loss),
-which are combined by a grouped sum; only D-sized vectors reach the driver.
+Every pass over the data happens on the executors: each task turns its
+rows into features and returns one array of partial sums (Gram matrix, gradient, loss),
+and those are added up as a tree; the driver gets a few.
 The fit starts from the ridge solution. Subgradient steps, scaled by the Gram
 matrix, lower the loss until three in a row gain less than ``tolerance`` of it.
 """
@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.arrays import summed
+
 
 @dataclass
 class FourierSVR:
@@ -46,17 +48,6 @@ def _features(x: np.ndarray, w_proj: np.ndarray, b_proj: np.ndarray) -> np.ndarr
     return np.sqrt(2.0 / w_proj.shape[1]) * np.cos(x @ w_proj + b_proj)
 
 
-_PARTIAL = T.StructType([T.StructField("slot", T.IntegerType()), T.StructField("value", T.DoubleType())])
-
-
-def _sum_slots(df: DataFrame, size: int) -> np.ndarray:
-    """Sum per-partition (slot, value) rows on the cluster and return the dense vector."""
-    out = np.zeros(size)
-    for r in df.groupBy("slot").agg(F.sum("value").alias("v")).collect():
-        out[r.slot] = r.v
-    return out
-
-
 def fit_fourier_svr(df: DataFrame, features: Sequence[str], label: str, gamma: float,
                     c: float = 1.0, epsilon: float = 0.1, components: int = 200,
                     tolerance: float = 1e-3, seed: int = 42) -> FourierSVR:
@@ -65,43 +56,30 @@ def fit_fourier_svr(df: DataFrame, features: Sequence[str], label: str, gamma: f
     rng = np.random.default_rng(seed)
     w_proj = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(d, components))
     b_proj = rng.uniform(0.0, 2.0 * np.pi, size=components)
-    data = df.select(*[F.col(f).cast("double") for f in feats], F.col(label).cast("double").alias("_y"))
+    data = df.select(F.array(*[F.col(f).cast("double") for f in [*feats, label]]).alias("x"))
     k = components + 1  # weights and bias
 
-    def gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        a = np.zeros((k, k))
-        v = np.zeros(k)
-        n = 0.0
-        for pdf in batches:
-            z = _features(pdf[feats].to_numpy(), w_proj, b_proj)
-            z = np.hstack([z, np.ones((len(z), 1))])
-            a += z.T @ z
-            v += z.T @ pdf["_y"].to_numpy()
-            n += len(z)
-        vals = np.concatenate([a.ravel(), v, [n]])
-        yield pd.DataFrame({"slot": np.arange(len(vals), dtype=np.int32), "value": vals})
-
-    sums = _sum_slots(data.mapInPandas(gram, _PARTIAL), k * k + k + 1)
+    def expanded(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.hstack([_features(x[:, :d], w_proj, b_proj), np.ones((len(x), 1))]), x[:, d]
+
+    def gram(x: np.ndarray) -> np.ndarray:
+        z, y = expanded(x)
+        return np.concatenate([(z.T @ z).ravel(), z.T @ y, [len(z)]])
+
+    sums = summed(data, gram)
     a, v, n = sums[: k * k].reshape(k, k), sums[k * k: k * k + k], sums[-1]
     reg = np.eye(k) / c
     reg[-1, -1] = 0.0
     theta = np.linalg.solve(a + reg, v)
 
     def step(theta_now: np.ndarray):
-        def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            g = np.zeros(k)
-            loss = 0.0
-            for pdf in batches:
-                z = _features(pdf[feats].to_numpy(), w_proj, b_proj)
-                z = np.hstack([z, np.ones((len(z), 1))])
-                r = pdf["_y"].to_numpy() - z @ theta_now
-                over = np.abs(r) > epsilon
-                s = np.sign(r) * over
-                g -= z.T @ s
-                loss += float(np.sum((np.abs(r) - epsilon) * over))
-            vals = np.concatenate([g, [loss]])
-            yield pd.DataFrame({"slot": np.arange(k + 1, dtype=np.int32), "value": vals})
-        out = _sum_slots(data.mapInPandas(partial, _PARTIAL), k + 1)
+        def partial(x: np.ndarray) -> np.ndarray:
+            z, y = expanded(x)
+            r = y - z @ theta_now
+            over = np.abs(r) > epsilon
+            return np.concatenate([-z.T @ (np.sign(r) * over), [np.sum((np.abs(r) - epsilon) * over)]])
+
+        out = summed(data, partial)
         w = theta_now[:-1]
         grad = c * out[:k]
         grad[:-1] += w

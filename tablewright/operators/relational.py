@@ -234,15 +234,25 @@ def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def except_keys(a: DataFrame, b: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+def compare_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """(key, a_rows, b_rows): how many rows of each side have every distinct key; a null key is one too.
+
+    Both sides are counted before they are joined, so a hot key is one row in the join.
+    """
+    side = lambda df, out: df.groupBy(F.col(key).alias(f"_{out}")).agg(F.count(F.lit(1)).alias(out))
+    joined = side(a, "a_rows").join(side(b, "b_rows"), F.col("_a_rows").eqNullSafe(F.col("_b_rows")), "full_outer")
+    return joined.select(F.coalesce("_a_rows", "_b_rows").alias(key), F.coalesce("a_rows", F.lit(0)).alias("a_rows"),
+                         F.coalesce("b_rows", F.lit(0)).alias("b_rows"))
+
+
+def except_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     """Distinct keys of ``a`` that are not keys of ``b``."""
-    keys = _cols(keys)
-    return a.select(*keys).subtract(b.select(*keys))
+    return compare_keys(a, b, key).where("b_rows = 0").select(key)
 
 
-def intersect_keys(a: DataFrame, b: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    keys = _cols(keys)
-    return a.select(*keys).intersect(b.select(*keys))
+def intersect_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """Distinct keys of both."""
+    return compare_keys(a, b, key).where("a_rows > 0 AND b_rows > 0").select(key)
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.search import action_lines, bm25, bulk_actions, prefix_terms
+from tablewright.operators.search import action_lines, build_word_index, bulk_actions, prefix_terms, search_words
 from tablewright.sources.search_index import write_bulk_file
 from tablewright.storage import read_table, run_dir
 
@@ -19,12 +19,16 @@ def product_edge_ngrams(spark: SparkSession, tables: str, min_gram: int = 2,
                         min_gram, max_gram)
 
 
-def product_match_search(spark: SparkSession, tables: str, query: str = "red mug",
-                         k: int = 10) -> DataFrame:
-    """Ten best products for ``query`` over name and description (missing description = empty)."""
-    products = read_table(spark, tables, "products")
+def index_products(spark: SparkSession, tables: str, path: str) -> str:
+    """Build the word index of product names and descriptions (a missing description is empty)."""
     text = F.concat(F.col("product_name"), F.lit(" "), F.coalesce(F.col("product_description"), F.lit("")))
-    return bm25(products, "product_id", text, query, k)
+    return build_word_index(read_table(spark, tables, "products"), "product_id", text, path)
+
+
+def product_match_search(spark: SparkSession, tables: str, query: str = "red mug", k: int = 10, index: str | None = None) -> DataFrame:
+    """Ten best products for ``query`` over name and description, from the word index at ``index`` or a new one."""
+    index = index or index_products(spark, tables, f"{run_dir(spark, 'product_index')}/index")
+    return search_words(spark, index, query, k, "product_id")
 
 
 def product_bulk_actions(spark: SparkSession, tables: str, index_name: str = "products",

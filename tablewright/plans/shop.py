@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import exact_sum
 from tablewright.functions.dates import date_parts, holiday_flag, utc_date
 from tablewright.models.stages import DateFeatures
-from tablewright.operators.relational import group_sum, top_k
+from tablewright.operators.relational import compare_keys, group_sum, top_k
 from tablewright.storage import read_table
 
 
@@ -111,8 +111,31 @@ def daily_sales_features(spark: SparkSession, tables: str, country: str = "TR")
                        read_table(spark, tables, "public_holidays"), country)
 
 
+def shop_key_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Order and product ids that the order lines and their parent tables have or lack, with the lines at stake.
+
+    Lines whose id is in 'lines only' are those that an inner join would drop.
+    """
+    lines = read_table(spark, tables, "order_lines")
+    found = F.when(F.col("b_rows") == 0, "lines only").when(F.col("a_rows") == 0, "parent only").otherwise("both")
+    compared = [compare_keys(lines, read_table(spark, tables, parent), key).select(
+        F.lit(key).alias("id_column"), F.col(key).alias("id"), found.alias("found_in"), F.col("a_rows").alias("lines"))
+        for key, parent in (("order_id", "shop_orders"), ("product_id", "products"))]
+    return compared[0].unionByName(compared[1])
+
+
 # ------------------------------------------------ the same results in DuckDB SQL, for tests
 
+_RECONCILED = """
+SELECT '{key}' AS id_column, coalesce(l.{key}, p.{key}) AS id,
+       CASE WHEN p.{key} IS NULL THEN 'lines only' WHEN l.{key} IS NULL THEN 'parent only' ELSE 'both' END AS found_in,
+       coalesce(n, 0) AS lines
+FROM (SELECT {key}, COUNT(*) AS n FROM order_lines GROUP BY 1) l FULL JOIN (SELECT DISTINCT {key} FROM {parent}) p ON l.{key} = p.{key}
+"""
+
+SHOP_KEY_RECONCILIATION_SQL = (_RECONCILED.format(key="order_id", parent="shop_orders") + "UNION ALL"
+                               + _RECONCILED.format(key="product_id", parent="products"))
+
 CANCELLED_TOP_PRODUCTS_SQL = """
 SELECT p.product_name,
        CAST(ROUND(SUM(CAST(l.subtotal AS DECIMAL(38,10))), 2) AS DOUBLE) AS total

@@ -5,6 +5,7 @@ import unicodedata
 import pandas as pd
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tablewright.functions.text import FOLD_FROM, FOLD_TO
 from tablewright.operators.search import bm25, prefix_terms
@@ -122,3 +123,19 @@ def test_crash_index_roundtrip(spark, sf001, scratch):
     assert_same(loaded, documents.CRASH_GEO_INDEX_LOAD_SQL, sf001)
     back = documents.search_index_read(spark, sf001, target=f"{scratch}/i2")
     assert_same(back, documents.CRASH_GEO_INDEX_LOAD_SQL, sf001)
+
+
+def test_an_index_serves_many_queries(spark, sf001, scratch):
+    path = products.index_products(spark, sf001, f"{scratch}/index")
+    for query in ("red mug", "mug", "no such word here"):
+        own = products.product_match_search(spark, sf001, query, index=path)
+        assert own.collect() == products.product_match_search(spark, sf001, query).collect()
+    plan = spark.read.parquet(f"{path}/postings").where(F.col("word").isin(["red", "mug"]))._jdf.queryExecution().toString()
+    assert "PushedFilters: [In(word" in plan
+
+
+def test_a_word_in_every_text(spark, scratch):
+    texts = spark.createDataFrame([(i, f"the {'mug ' * (i % 3)}") for i in range(30)] + [(90, None), (91, "")], "id long, t string")
+    best = bm25(texts, "id", F.col("t"), "the mug", 3).collect()
+    assert [r.id for r in best] == [2, 5, 8] and best[0].hits == 30
+    assert bm25(texts.limit(0), "id", F.col("t"), "the").count() == 0

@@ -63,3 +63,9 @@ def test_part_top_names_matches_sql(spark, sf001):
 def test_basket_pairs_match_sql(spark, sf001):
     from tablewright.plans import retail
     assert_same(retail.retail_basket_pairs(spark, sf001), retail.RETAIL_BASKET_PAIRS_SQL, sf001)
+
+
+def test_key_reconciliation_matches_sql(spark, sf001):
+    found = shop.shop_key_reconciliation(spark, sf001)
+    assert_same(found, shop.SHOP_KEY_RECONCILIATION_SQL, sf001)
+    assert {r.found_in for r in found.select("found_in").distinct().collect()} == {"both", "lines only", "parent only"}

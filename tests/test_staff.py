@@ -1,7 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablewright.operators.buckets import bucket_folders, change_bucketed, create_bucketed
 from tablewright.operators.sync import (publish_table, snapshot_changes, snapshot_sync,
                                         validate_keys)
 from tablewright.plans import staff
@@ -56,11 +58,31 @@ def test_jobs_follow_changed_snapshots(spark, scratch, job, sql):
 
 def test_a_named_table_becomes_the_incoming_snapshot(spark, sf001, scratch):
     old = spark.createDataFrame([(-5, "gone", "1")], "staff_id long, name_surname string, section string")
-    publish_table(spark, old, "staff_older_case", f"{scratch}/t")
+    create_bucketed(spark, old, "staff_id", "staff_older_case", f"{scratch}/t")
     got = staff.staff_snapshot_sync(spark, sf001, table="staff_older_case", root=f"{scratch}/t")
     assert got.where("staff_id = -5").count() == 0 and got.count() > 100
 
 
+def test_only_altered_buckets_are_written(spark, scratch):
+    rows = spark.range(500).select("id", (F.col("id") * 2).alias("v"))
+    create_bucketed(spark, rows, "id", "bucket_case", f"{scratch}/b", 16)
+    change = lambda *given: spark.createDataFrame(given, "id long, change string, v long")
+    before = bucket_folders(spark, "bucket_case")[1]
+    change_bucketed(spark, "bucket_case", change((7, "update", 14), (900, "delete", None)), "id", ["v"])
+    assert bucket_folders(spark, "bucket_case")[1] == before and len(before) == 16
+    change_bucketed(spark, "bucket_case", change((7, "update", None), (8, "update", 16)), "id", ["v"])
+    after = bucket_folders(spark, "bucket_case")[1]
+    assert sum(before[b] != after[b] for b in before) == 1
+    with pytest.raises(Exception, match="boom"):
+        bad = change((9, "update", 1)).withColumn("v", F.expr("CAST(raise_error('boom') AS BIGINT)"))
+        change_bucketed(spark, "bucket_case", bad, "id", ["v"])
+    assert bucket_folders(spark, "bucket_case")[1] == after
+    change_bucketed(spark, "bucket_case", change((1, "delete", None), (1000, "insert", 5)), "id", ["v"])
+    assert {tuple(r) for r in spark.table("bucket_case").collect()} == {(i, 2 * i) for i in range(500) if i not in (1, 7)} | {(7, None), (1000, 5)}
+    everyone = spark.table("bucket_case").select("id", F.lit("delete").alias("change"), "v")
+    assert change_bucketed(spark, "bucket_case", everyone, "id", ["v"]).count() == 0
+
+
 def test_movements_match_sql(spark, sf001):
     assert_same(staff.staff_section_movements(spark, sf001), staff.STAFF_SECTION_MOVEMENTS_SQL, sf001)
 
