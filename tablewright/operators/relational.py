@@ -35,11 +35,6 @@ def filter_compare(df: DataFrame, predicate: Column | str) -> DataFrame:
     return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
 
 
-def filter_contains(df: DataFrame, col: str, text: str) -> DataFrame:
-    """Rows whose ``col`` contains ``text`` (case-sensitive; NULL never matches)."""
-    return df.where(F.col(col).contains(text))
-
-
 def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
     """Rows whose value is one of a literal set. For a set held in a table, use ``semi_join``."""
     return df.where(F.col(col).isin(list(values)))
@@ -60,31 +55,6 @@ def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None,
 
 # ---------------------------------------------------------------------- joins
 
-def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
-    """Rows of both sides with equal keys; the key columns appear once."""
-    return left.join(right, on, "inner")
-
-
-def multiway_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]],
-                  how: str = "inner") -> DataFrame:
-    """Join a fact table to each dimension in turn; Spark picks each join's algorithm."""
-    out = fact
-    for dim, key in dims:
-        out = out.join(dim, key, how)
-    return out
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str],
-                small: bool = False) -> DataFrame:
-    """Attach lookup columns, keeping unmatched rows.
-
-    Pass ``small=True`` only when the lookup's size is bounded by a parameter
-    (for example k cluster centres); otherwise adaptive execution broadcasts it
-    if its measured size is under the broadcast threshold and sort-merges it if not.
-    """
-    return df.join(F.broadcast(lookup) if small else lookup, on, "left")
-
-
 def semi_join(df: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``other``."""
     return df.join(other.select(*_cols(keys)), _cols(keys), "left_semi")
@@ -137,24 +107,8 @@ def attach_statistics(rows: DataFrame, statistics: DataFrame, keys: str | Sequen
     return rows.join(F.broadcast(statistics) if small else statistics, _cols(keys), "left")
 
 
-def attach_group_stats(df: DataFrame, keys: str | Sequence[str], col: str,
-                       prefix: str = "") -> DataFrame:
-    """Put each group's mean, sample deviation, min and max of ``col`` on its rows.
-
-    Aggregate-then-join rather than a window: the aggregate is pre-combined on
-    every partition, so a hot group never has to fit in one task.
-    """
-    keys = _cols(keys)
-    stats = group_stats(df, keys, col, prefix)
-    return attach_statistics(df, stats, keys)
-
-
 # ----------------------------------------------------------------- aggregates
 
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def group_sum(df: DataFrame, keys: str | Sequence[str], col: str, out: str | None = None,
               count_as: str | None = None) -> DataFrame:
     """Per key, the 64-bit sum of ``col`` (and optionally the row count)."""
@@ -216,14 +170,6 @@ def top_scored(df: DataFrame, score: str, id_col: str, k: int = 20) -> DataFrame
         "rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column] | None = None) -> DataFrame:
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return df.orderBy(*keys)
-
-
 # ------------------------------------------------------------ set operations
 
 def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
