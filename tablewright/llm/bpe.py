@@ -25,28 +25,32 @@ WHITE = r"\t-\r \x{85}\p{Z}"
 PLAIN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + WHITE + r"\p{L}\p{N}]+|[" + WHITE + "]+"
 SPACED = f"[{WHITE}][{WHITE}]+[^{WHITE}]"
 
-# k holds a word's number in the upper and a token's place in the lower 32 bits. Each step
-# contracts, in every word, the leftmost pair of least rank; a word without one leaves.
-MERGE_WORDS = """
+# k holds a word's number in the upper and a token's place in the lower 32 bits, next the following
+# token's k, and g the part of the word. Each step contracts, in every part, the pair of least rank at
+# all its places, from the left. That equals one place at a time: a token that holds the new one and
+# has a lower rank would have been contracted before. A part without a pair leaves.
+MERGE_PARTS = """
 WITH RECURSIVE t AS (
-  SELECT (w << 32) | (p - 1) AS k, byte_ids.id, true AS live
-  FROM (SELECT w, hex(b) AS text, unnest(range(1, octet_length(b) + 1)) AS p FROM fresh) JOIN byte_ids
-    ON byte_ids.h = substr(text, 2 * p - 1, 2)
+  SELECT k, k + 1 AS next, g, id, true AS live FROM parts
   UNION ALL
-  (WITH best AS (
-     SELECT a.k >> 32 AS w, min((m.id << 32) | (a.k & 4294967295)) AS b
-     FROM t a JOIN t n ON n.k = a.k + 1 JOIN merges m ON m.pair = (a.id << 32) | n.id
-     WHERE a.live AND n.live GROUP BY 1)
-   SELECT t.k - (b IS NOT NULL AND (t.k & 4294967295) > (b & 4294967295))::INT,
-     CASE WHEN (t.k & 4294967295) = (b & 4294967295) THEN b >> 32 ELSE id END, b IS NOT NULL
-   FROM t LEFT JOIN best ON best.w = t.k >> 32
-   WHERE t.live AND (b IS NULL OR (t.k & 4294967295) <> (b & 4294967295) + 1)))
-SELECT k >> 32 AS w, list(id ORDER BY k) AS ids FROM t WHERE NOT live GROUP BY 1
+  (WITH pairs AS MATERIALIZED (
+     SELECT a.g, a.k, a.next, n.next AS after, m.id
+     FROM t a JOIN t n ON n.k = a.next AND n.g = a.g JOIN merges m ON m.pair = (a.id << 32) | n.id WHERE a.live AND n.live),
+   best AS MATERIALIZED (SELECT g, min(id) AS id FROM pairs GROUP BY g),
+   places AS (SELECT pairs.*, lag(next, 1, -1) OVER (ORDER BY k) <> k AS apart FROM pairs JOIN best USING (g, id)),
+   runs AS (SELECT *, sum(apart::INT) OVER (ORDER BY k) AS run FROM places),
+   chosen AS MATERIALIZED (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY k) % 2 = 1)
+   SELECT t.k, coalesce(c.after, t.next), t.g, coalesce(c.id, t.id), best.g IS NOT NULL
+   FROM t LEFT JOIN best USING (g) LEFT JOIN chosen c ON c.k = t.k
+   WHERE t.live AND t.k NOT IN (SELECT next FROM chosen)))
+SELECT k >> 32 AS w, id FROM t WHERE NOT live ORDER BY k
 """
 DECODE = """
 SELECT r, string_agg(latin, '' ORDER BY p) AS latin FROM coded JOIN vocab USING (id) GROUP BY r
 """
 KNOWN_WORDS = 1_000_000
+LONG_PART = 64  # bytes from which a part is worth a search for every token in it
+MERGED_BYTES = 1 << 18  # bytes of whole parts that one query merges
 
 
 class Codec:
@@ -64,7 +68,12 @@ class Codec:
                     id=pa.array([n for _, n in pairs], pa.int64()))
         self._table("vocab", id=pa.array(list(rank.values()), pa.int64()), b=pa.array(list(rank), pa.binary()),
                     latin=pa.array([t.decode("latin-1") for t in rank]))
-        self.db.execute("CREATE TABLE byte_ids AS SELECT hex(b) AS h, id FROM vocab WHERE octet_length(b) = 1")
+        self.byte_ids = np.array([rank[bytes([b])] for b in range(256)])
+        self.joined = np.zeros((256, 256), bool)  # whether two bytes are neighbours in some token
+        for token in rank:
+            self.joined[list(token[:-1]), list(token[1:])] = True
+        self.tokens = [t.decode("latin-1") for t in rank if len(t) > 1]
+        self.finder = None
         self._forget()
 
     def _forget(self) -> None:
@@ -77,6 +86,47 @@ class Codec:
         self.db.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
+    def _apart(self, part: bytes) -> np.ndarray:
+        """For every byte of ``part``, whether no token in it holds both that byte and the one before."""
+        import ahocorasick
+
+        if not self.finder:
+            self.finder = ahocorasick.Automaton()
+            for token in self.tokens:
+                self.finder.add_word(token, len(token))
+            self.finder.make_automaton()
+        found = np.array(list(self.finder.iter(part.decode("latin-1"))), np.int64).reshape(-1, 2)
+        inside = (np.bincount(found[:, 0] - found[:, 1] + 2, minlength=len(part) + 1)
+                  - np.bincount(found[:, 0] + 1, minlength=len(part) + 1))
+        return np.cumsum(inside)[:-1] == 0
+
+    def _merge(self, numbers: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Word number and id of every token of ``words``, in order.
+
+        No token crosses a place that no token of the vocabulary spans, so words are cut there first.
+        """
+        data = np.frombuffer(b"".join(words), np.uint8)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(sizes) - sizes
+        keys = (np.repeat(numbers, sizes) << 32) | (np.arange(len(data)) - np.repeat(starts, sizes))
+        cut = np.ones(len(data), bool)
+        cut[1:] = ~self.joined[data[:-1], data[1:]]
+        cut[starts] = True
+        edges = np.append(np.flatnonzero(cut), len(data))
+        for i in np.flatnonzero(np.diff(edges) >= LONG_PART):
+            cut[edges[i]:edges[i + 1]] |= self._apart(data[edges[i]:edges[i + 1]].tobytes())
+        edges = np.flatnonzero(cut)
+        part = keys[edges][np.cumsum(cut) - 1]
+        found, at = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+        while at < len(data):
+            after = np.searchsorted(edges, at + MERGED_BYTES)
+            to = edges[after] if after < len(edges) else len(data)
+            self._table("parts", k=pa.array(keys[at:to]), g=pa.array(part[at:to]), id=pa.array(self.byte_ids[data[at:to]]))
+            merged = self.db.sql(MERGE_PARTS).fetchnumpy()
+            found.append((merged["w"], merged["id"]))
+            at = to
+        return np.concatenate([w for w, _ in found]), np.concatenate([i for _, i in found])
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Token ids of each text; none for a null or empty one."""
         import regex
@@ -93,15 +143,16 @@ class Codec:
             self.db.execute(f"INSERT INTO pieces SELECT {r}, word, p FROM more")
         if len(self.starts) > KNOWN_WORDS:
             self._forget()
-        self.db.execute("CREATE OR REPLACE TEMP TABLE unseen AS SELECT word, row_number() OVER () AS w, "
+        self.db.execute("CREATE OR REPLACE TEMP TABLE unseen AS SELECT word, row_number() OVER () - 1 AS w, "
                         "encode(word) AS b FROM (SELECT DISTINCT word FROM pieces ANTI JOIN known USING (word))")
-        self.db.execute("CREATE OR REPLACE TEMP TABLE fresh AS SELECT * FROM unseen ANTI JOIN vocab USING (b)")
-        new = self.db.sql(f"SELECT ids FROM (SELECT w, [id] AS ids FROM unseen JOIN vocab USING (b) UNION ALL "
-                          f"({MERGE_WORDS})) ORDER BY w").to_arrow_table()["ids"].combine_chunks()
-        self.db.execute("INSERT INTO known SELECT word, w - 1 + $1 FROM unseen", [len(self.starts) - 1])
-        if len(new):
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(new.value_lengths().to_numpy())])
-            self.ids = np.concatenate([self.ids, new.flatten().to_numpy().astype(np.int32)])
+        whole = self.db.sql("SELECT w, id FROM unseen JOIN vocab USING (b)").fetchnumpy()
+        fresh = self.db.sql("SELECT w, b FROM unseen ANTI JOIN vocab USING (b) ORDER BY w").to_arrow_table()
+        w, ids = self._merge(fresh["w"].to_numpy(), fresh["b"].to_pylist())
+        w, ids = np.concatenate([whole["w"], w]), np.concatenate([whole["id"], ids])
+        new = len(whole["w"]) + len(fresh)
+        self.db.execute("INSERT INTO known SELECT word, w + $1 FROM unseen", [len(self.starts) - 1])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.bincount(w, minlength=new))])
+        self.ids = np.concatenate([self.ids, ids[np.argsort(w, kind="stable")].astype(np.int32)])
         found = self.db.sql("SELECT r, code FROM pieces JOIN known USING (word) ORDER BY r, p").fetchnumpy()
         first, size = self.starts[found["code"]], np.diff(self.starts)[found["code"]]
         ends = np.cumsum(size)

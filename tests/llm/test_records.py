@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 
 import numpy as np
 import pytest
@@ -15,8 +16,11 @@ from tablewright.llm.threads import link_quotes
 
 
 def test_tokens_equal_the_public_library(spark):
+    rng = random.Random(8)
     texts = [None, "", "a  b   's \n\n x's  'tis", "x" * 2000, "=" * 300, "é中文 \U0001f600\x00z", "  lead", "trail  ",
-             "The quick brown fox. " * 50]
+             "The quick brown fox. " * 50, "a" * 100_000, "".join(rng.choices("etaoinshrdlu", k=100_000)),
+             "".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(30_000)),
+             *("".join(map(chr, range(at, at + 4096))) for at in range(0, 0x32400, 4096) if not 0xD000 <= at < 0xE000)]
     ranks = read_ranks()
     plain = tiktoken.Encoding("plain", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
         base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())})
