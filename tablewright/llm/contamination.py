@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tablewright.llm.words import gram_hashes, slices, word_hashes
+from tablewright.storage import stored
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -115,48 +117,61 @@ def _load(rows: list, seed_words: int) -> Items:
     return Items([r["item_id"] for r in rows], words, seeds[order], item[order], place[order])
 
 
-def benchmark_copies(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, least: float = 0.5,
-                     block_bytes: int = 4_000_000) -> Column:
-    """A column over ``text`` of ``docs``: the benchmark items that each whole text copies.
+def _copies(items: Items, kind: DataType, seed_words: int, least: float) -> Column:
+    """A column over ``text``: the copies of ``items`` in each whole text."""
+    arrow = pa.list_(pa.struct([("item_id", to_arrow_type(kind)), ("score", pa.float64()),
+                                ("first_word", pa.int32()), ("end_word", pa.int32())]))
 
-    An array of (item_id, score, first_word, end_word); score is the share of the best
-    possible alignment score, and at least ``least``, so edited copies count too. A text
-    is aligned with every item that it shares ``seed_words`` words in a row with, however many
-    documents hold them. Null or blank texts and items copy nothing. The benchmark is read in
-    blocks of ``block_bytes``, each taken to the tasks by itself.
-    """
+    @F.arrow_udf(f"array<struct<item_id:{kind.simpleString()},score:double,first_word:int,end_word:int>>")
+    def copies(texts: pa.Array) -> pa.Array:
+        out = []
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+            hashes, bounds = word_hashes(part["text"])
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                out.append([dict(zip(("item_id", "score", "first_word", "end_word"), x, strict=True))
+                            for x in items.copies(hashes[a:b], seed_words, least)])
+        return pa.array(out, arrow)
+
+    return copies(F.col("text"))
+
+
+def _blocks(benchmark: DataFrame, seed_words: int, least: float, block_bytes: int) -> Iterator[Column]:
+    """For each block of about ``block_bytes`` of the benchmark's usable items, the column of their copies."""
     usable = benchmark.where(F.col("text").rlike(r"[^\s]")).select("item_id", "text").distinct()
     size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes)
-    kind = benchmark.schema["item_id"].dataType
-    returned = f"array<struct<item_id:{kind.simpleString()},score:double,first_word:int,end_word:int>>"
-    arrow = pa.list_(pa.struct([("item_id", to_arrow_type(kind)), ("score", pa.float64()),
-                                ("first_word", pa.int32()), ("end_word", pa.int32())]))
-    found = [F.array().cast(returned)]
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        items = _load(rows, seed_words) if rows else None
-
-        @F.arrow_udf(returned)
-        def copies(texts: pa.Array) -> pa.Array:
-            out = []
-            for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-                hashes, bounds = word_hashes(part["text"])
-                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                    out.append([dict(zip(("item_id", "score", "first_word", "end_word"), x, strict=True))
-                                for x in items.copies(hashes[a:b], seed_words, least)])
-            return pa.array(out, arrow)
+        if rows:
+            yield _copies(_load(rows, seed_words), benchmark.schema["item_id"].dataType, seed_words, least)
 
-        if items:
-            found.append(copies(F.col("text")))
-    return F.concat(*found) if len(found) != 2 else found[1]
 
-
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, least: float = 0.5,
+                           block_bytes: int = 4_000_000) -> DataFrame:
     """One row per document and copied stretch: doc_id, item_id, score, first_word, end_word.
 
+    score is the share of the best possible alignment score, and at least ``least``, so edited
+    copies count too. A text is aligned with every item that it shares ``seed_words`` words in a
+    row with, however many documents hold them. Null or blank texts and items copy nothing.
     Repeated documents and items are reported each; clean documents have no row; empty
-    tables give none. Only doc_id and text are read. Options: see ``benchmark_copies``.
+    tables give none. Only doc_id and text are read.
+
+    The documents are read once per ``block_bytes`` of the benchmark, and what a block finds is
+    written before the next one is loaded, so no process holds more than one.
+    """
+    key, item = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
+    found = docs.sparkSession.createDataFrame([], f"doc_id {key}, item_id {item}, score double, first_word int, end_word int")
+    for copies in _blocks(benchmark, seed_words, least, block_bytes):
+        found = found.union(stored(docs.select("doc_id", copies.alias("copies")).select("doc_id", F.inline("copies")), "benchmark_copies"))
+    return found
+
+
+def without_benchmark_copies(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, least: float = 0.5,
+                             block_bytes: int = 4_000_000) -> DataFrame:
+    """The rows of ``docs``, unchanged, in which ``contaminated_documents`` finds nothing.
+
+    Each block of the benchmark reads only what the blocks before it left.
     """
-    copies = benchmark_copies(docs, benchmark, **options)
-    return docs.select("doc_id", copies.alias("copies")).select("doc_id", F.inline("copies"))
+    for copies in _blocks(benchmark, seed_words, least, block_bytes):
+        docs = stored(docs.where(F.size(copies) == 0), "benchmark_clean")
+    return docs

@@ -81,9 +81,9 @@ def dedup_lines(docs: DataFrame, run_lines: int = 3, long_words: int = 50, least
         run, f"doc_id {key}, version long, marks array<long>, runs array<long>, start array<long>, end array<long>")
     runs = stored(mapped.select("doc_id", "version", F.inline(F.arrays_zip("marks", "runs", "start", "end"))), "line_runs")
     place = F.struct("doc_id", "version", "start")
-    marks = runs.groupBy("marks").agg(F.min(place).alias("a"), F.max(place).alias("z")).where("a < z").select("marks")
-    firsts = (runs.join(marks, "marks").groupBy("runs").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first < last").select("runs", "first"))
+    marks = stored(runs.groupBy("marks").agg(F.min(place).alias("a"), F.max(place).alias("z")).where("a < z").select("marks"), "line_marks")
+    firsts = stored(runs.join(marks, "marks").groupBy("runs").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                    .where("first < last").select("runs", "first"), "line_firsts")
     later = (runs.join(firsts, "runs").where(place > F.col("first")).groupBy("doc_id", F.col("version").alias("_version"))
              .agg(F.collect_set(F.struct("start", "end")).alias("_runs")))
 

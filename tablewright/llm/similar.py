@@ -93,6 +93,13 @@ def pairs_in_tree(left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np
         np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
+def set_name(shingles: np.ndarray) -> int | None:
+    """A 64-bit name that equal sets share; none for the empty set."""
+    if not len(shingles):
+        return None
+    return int(mix(mix(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
 def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_key and, once per task for equal sets, the meeting keys."""
     key = docs.schema["doc_id"].dataType.simpleString()
@@ -105,9 +112,9 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes, sets, keys = [], [], []
                 for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                     shingles = shingle_set(hashes[a:b], words)
-                    name = int(mix(mix(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
+                    name = set_name(shingles)
                     sizes.append(len(shingles))
-                    sets.append(name if len(shingles) else None)
+                    sets.append(name)
                     keys.append(None if name in seen or not len(shingles) else meeting_keys(shingles, percent).view(np.int64))
                     if len(seen) > 1_000_000:
                         seen.clear()
@@ -120,7 +127,7 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _sets(texts: DataFrame, words: int) -> DataFrame:
-    """set_key, the whole shingle set and its group counts, from (set_key, text)."""
+    """set_key, the whole shingle set and its group counts of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,10 +136,10 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
                 sets = [shingle_set(hashes[a:b], words) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 counts = [np.diff(group_ends(s, COORDINATES), prepend=0).clip(max=32767).astype(np.int16) for s in sets]
                 yield pa.RecordBatch.from_pydict({
-                    "set_key": part["set_key"], "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    "set_key": pa.array(map(set_name, sets), pa.int64()), "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                     "counts": pa.array(counts, pa.list_(pa.int16()))})
 
-    return texts.select("set_key", "text").mapInArrow(run, "set_key long, shingles array<long>, counts array<smallint>")
+    return texts.select("text").mapInArrow(run, "set_key long, shingles array<long>, counts array<smallint>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -214,11 +221,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     profiles = stored(_profiles(docs, words, percent), "similar_profiles")
     signed = profiles.where("keys IS NOT NULL").select("set_key", F.explode("keys").alias("key"))
-    shared = signed.groupBy("key").agg(F.min("set_key").alias("a"), F.max("set_key").alias("z")).where("a < z")
+    shared = stored(signed.groupBy("key").agg(F.min("set_key").alias("a"), F.max("set_key").alias("z")).where("a < z"), "similar_keys")
     stars = stored(signed.join(shared, "key").where("set_key <> a").select("key", "a", F.col("set_key").alias("b"))
                    .distinct(), "similar_stars")
     met = stars.select(F.col("a").alias("set_key")).union(stars.select("b")).distinct()
-    firsts = profiles.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).join(met, "set_key")
+    firsts = profiles.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).join(met, "set_key").select("doc_id").distinct()
     sets = stored(_sets(docs.select("doc_id", "text").join(firsts, "doc_id"), words).dropDuplicates(["set_key"]), "similar_sets")
     first = stars.select("a", "b").union(_second_stars(stars)).distinct()
     links = stored(_verified(first, sets, percent), "similar_links")

@@ -110,8 +110,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 12) ->
     docs = docs.select("doc_id", "text")
     suffixes = _suffixes(docs, window, core)
     place = F.struct("doc_id", "at")
-    groups = (suffixes.groupBy("begin").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-              .where("low.doc_id < high.doc_id"))
+    groups = stored(suffixes.groupBy("begin").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+                    .where("low.doc_id < high.doc_id"), "passage_beginnings")
     shared = suffixes.join(groups, "begin").select("doc_id", F.struct(
         "at", F.when(F.col("doc_id") == F.col("low.doc_id"), F.col("high")).otherwise(F.col("low")).alias("other")).alias("core"))
     cores = shared.groupBy("doc_id").agg(F.array_sort(F.collect_set("core")).alias("cores"))

@@ -50,6 +50,14 @@ def test_components_equal_all_pairs(spark, words, percent):
     assert got == brute(rows, words, percent)
 
 
+def test_texts_that_share_an_id_keep_their_links(spark):
+    rng = random.Random(9)
+    bases = [[f"w{rng.randrange(3000)}" for _ in range(80)] for _ in range(30)]
+    rows = [(1 + i % 15, " ".join(b)) for i, b in enumerate(bases)] + [(100 + i, edited(rng, b, 1)) for i, b in enumerate(bases)]
+    got = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 100").collect()}
+    assert got == {100 + i: 1 + i % 15 for i in range(30)}
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tablewright.llm.contamination import contaminated_documents
+from tablewright.llm.contamination import contaminated_documents, without_benchmark_copies
 from tablewright.llm.language import identify_language, language_dictionaries
 from tablewright.llm.lines import dedup_lines
 from tablewright.llm.quality import score_quality
@@ -131,6 +131,38 @@ def test_an_edited_copy_in_many_documents_is_found(spark):
     assert sorted((r.first_word, r.end_word, r.score) for r in found if r.doc_id == 100) == [(0, 40, 0.7), (70, 110, 1.0), (110, 150, 1.0)]
 
 
+def whole_alignment(item, text):
+    """The best local alignment score, cell by cell."""
+    row, best = [0] * (len(text) + 1), 0
+    for a in item:
+        new = [0]
+        for j, b in enumerate(text):
+            new.append(max(0, row[j] + (2 if a == b else -1), row[j + 1] - 1, new[j] - 1))
+        row, best = new, max(best, *new)
+    return best
+
+
+def test_copies_equal_whole_alignments_in_any_blocks(spark):
+    rng = random.Random(13)
+    items = [(i, words(rng, rng.randrange(6, 30), "b")) for i in range(12)]
+    docs = []
+    for i in range(80):
+        copy = [w if rng.random() > i / 120 else f"new{rng.randrange(99)}" for w in rng.choice(items)[1]]
+        docs.append((i, [*words(rng, rng.randrange(20)), *copy, *words(rng, rng.randrange(20))]))
+    grams = lambda x: {tuple(x[at:at + 3]) for at in range(len(x) - 2)}
+    want = {(d, i): whole_alignment(item, text) / (2 * len(item)) for d, text in docs for i, item in items if grams(item) & grams(text)}
+    want = {k: v for k, v in want.items() if v >= 0.5}
+    texts, bench = (spark.createDataFrame([(i, " ".join(t)) for i, t in x], f"{name} long, text string")
+                    for x, name in ((docs, "doc_id"), (items, "item_id")))
+    for block_bytes in (4_000_000, 500):
+        best = {}
+        for r in contaminated_documents(texts, bench, block_bytes=block_bytes).collect():
+            best[r.doc_id, r.item_id] = max(r.score, best.get((r.doc_id, r.item_id), 0))
+        assert best == want and 20 < len({d for d, _ in want}) < 80
+        clean = without_benchmark_copies(texts, bench, block_bytes=block_bytes)
+        assert {r.doc_id for r in clean.collect()} == {d for d, _ in docs} - {d for d, _ in want}
+
+
 def test_languages(spark):
     rng = random.Random(2)
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "eng", "sch", "ung"]}
