@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.bpe import encode_documents, read_ranks
-from tablewright.llm.contamination import benchmark_copies
+from tablewright.llm.contamination import without_benchmark_copies
 from tablewright.llm.lines import dedup_lines
 from tablewright.llm.quality import score_quality
 from tablewright.llm.similar import similar_documents
@@ -41,7 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no copy of a benchmark item."""
-    return docs.where(F.size(benchmark_copies(docs, read_table(spark, sf_dir, "benchmark"))) == 0)
+    return without_benchmark_copies(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
