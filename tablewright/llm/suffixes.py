@@ -1,8 +1,8 @@
 """Repeated passages across documents, by a sparse suffix array over content-selected positions.
 
-Only suffixes that begin at a minimiser are kept. Those whose first words agree are
-neighbours in sorted order; they give the core of a repeated passage, which is then
-extended word by word to the left and to the right.
+Only suffixes that begin at a minimiser are kept. They are sorted over the cluster by a hash
+of their first words, so those that begin alike are neighbours. Neighbours give the core of a
+repeated passage, which is then extended word by word to the left and to the right.
 """
 
 from __future__ import annotations
@@ -50,6 +50,59 @@ def _suffixes(docs: DataFrame, window: int, core: int) -> DataFrame:
     return mapped.select("doc_id", F.inline(F.arrays_zip("at", "begin")))
 
 
+def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The suffixes (begin, doc_id, at) of a sorted partition that begin like one of another document, with that one's place.
+
+    Equal beginnings form a run. Its rows get the first row's place, and those of the first document the last
+    row's. Only the latter wait for the end of the run, so memory is bounded by one text. A run at either end
+    of the partition may go on in the next one: where that can change a row's answer, the row is
+    returned in any case, with its beginning as ``edge``.
+    """
+    def paired(begin, doc, at, waiting, final):
+        starts = np.flatnonzero(np.concatenate(([True], begin[1:] != begin[:-1])))
+        sizes = np.diff(np.append(starts, len(begin)))
+        low, high = np.repeat(starts, sizes), np.repeat(starts + sizes - 1, sizes)
+        own, last = doc == doc[low], low == starts[-1]
+        other = np.where(own, high, low)
+        edge = (begin == opening) | (last & own)
+        ready = waiting & (edge | (doc[other] != doc))
+        held = np.zeros(len(begin), bool) if final else last & own
+        found = ready & ~held
+        held[-1] = not final
+        rows = pa.RecordBatch.from_pydict({
+            "doc_id": pa.array(doc[found], kind), "at": pa.array(at[found], pa.int32()), "other_doc_id": pa.array(doc[other[found]], kind),
+            "other_at": pa.array(at[other[found]], pa.int32()), "edge": pa.array(begin[found], pa.int64(), mask=~edge[found])})
+        return rows, (begin[held], doc[held], at[held], (waiting & own)[held])
+
+    opening, kind, rest = None, None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        begin, doc, at = (batch[name].to_numpy(zero_copy_only=False) for name in ("begin", "doc_id", "at"))
+        new = begin, doc, at, np.ones(len(begin), bool)
+        if rest is None:
+            opening, kind = begin[0], batch["doc_id"].type
+        else:
+            new = tuple(np.concatenate(pair) for pair in zip(rest, new, strict=True))
+        rows, rest = paired(*new, final=False)
+        yield rows
+    if rest is not None:
+        yield paired(*rest, final=True)[0]
+
+
+def shared_beginnings(suffixes: DataFrame) -> DataFrame:
+    """doc_id, at and other, a place (doc_id, at) in another document, of all suffixes that begin like one there."""
+    key = suffixes.schema["doc_id"].dataType.simpleString()
+    order = ["begin", "doc_id", "at"]
+    found = stored(suffixes.select(order).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        neighbours, f"doc_id {key}, at int, other_doc_id {key}, other_at int, edge long"), "passage_neighbours")
+    place, other = F.struct("doc_id", "at"), F.struct(F.col("other_doc_id").alias("doc_id"), F.col("other_at").alias("at"))
+    cut = found.where("edge IS NOT NULL").groupBy("edge").agg(  # two beginnings a partition at most
+        F.min(F.least(place, other)).alias("low"), F.max(F.greatest(place, other)).alias("high"))
+    whole = F.when(F.col("edge").isNull(), other).when(F.col("doc_id") == F.col("low.doc_id"), F.col("high")).otherwise(F.col("low"))
+    return found.join(F.broadcast(cut), "edge", "left").select("doc_id", "at", whole.alias("other")).where("doc_id <> other.doc_id")
+
+
 def _contexts(docs: DataFrame, edges: DataFrame, reach: int) -> DataFrame:
     """For every edge (doc_id, at, side), the ``reach`` words before (-1) or from (1) that word on, nearest first."""
     key = docs.schema["doc_id"].dataType.simpleString()
@@ -103,17 +156,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 12) ->
     Where part of a longer copied text is also in an earlier document, or in another place of
     the same one, that part is a passage of its own, and those beside it may overlap it.
     Exactly the passages of at least ``min_words`` words are found. Case doesn't count. Null and short texts have no passages; a document
-    that only repeats itself isn't reported, nor are rows that repeat a doc_id; an empty
+    that only repeats itself isn't reported, nor are rows that repeat a doc_id or have none; an empty
     table gives no rows.
     """
     core = min_words - window + 1
-    docs = docs.select("doc_id", "text")
-    suffixes = _suffixes(docs, window, core)
-    place = F.struct("doc_id", "at")
-    groups = stored(suffixes.groupBy("begin").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-                    .where("low.doc_id < high.doc_id"), "passage_beginnings")
-    shared = suffixes.join(groups, "begin").select("doc_id", F.struct(
-        "at", F.when(F.col("doc_id") == F.col("low.doc_id"), F.col("high")).otherwise(F.col("low")).alias("other")).alias("core"))
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    shared = shared_beginnings(stored(_suffixes(docs, window, core), "suffixes")).select("doc_id", F.struct("at", "other").alias("core"))
     cores = shared.groupBy("doc_id").agg(F.array_sort(F.collect_set("core")).alias("cores"))
     begins = F.filter("cores", lambda c, i: _begins(F.col("cores"), i, core))
     ends = F.filter("cores", lambda c, i: (i == F.size("cores") - 1) | _begins(F.col("cores"), i + 1, core))

@@ -8,7 +8,7 @@ from tablewright.llm.contamination import contaminated_documents, without_benchm
 from tablewright.llm.language import identify_language, language_dictionaries
 from tablewright.llm.lines import dedup_lines
 from tablewright.llm.quality import score_quality
-from tablewright.llm.suffixes import repeated_passages
+from tablewright.llm.suffixes import repeated_passages, shared_beginnings
 
 SCHEMA = "doc_id long, text string"
 
@@ -26,7 +26,7 @@ def test_passages_equal_all_windows(spark):
             at = rng.randrange(len(texts[i]))
             texts[i][at:at] = passage
     texts[40] = ["tick"] * 300  # repeats only itself
-    rows = [(i, " ".join(t)) for i, t in texts.items()] + [(50, None), (51, ""), (52, "short")]
+    rows = [(i, " ".join(t)) for i, t in texts.items()] + [(50, None), (51, ""), (52, "short"), (None, " ".join(shared[5]))]
     got = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     windows = {}
     for i, t in texts.items():
@@ -57,6 +57,27 @@ def test_passages_inside_a_longer_copy_keep_their_own_document(spark):
         assert " ".join(texts[r.doc_id][r.first_word:r.end_word]) in " ".join(texts[r.other_doc_id])
 
 
+def test_runs_of_equal_beginnings_cross_batches_and_partitions(spark):
+    rng = random.Random(8)
+    rows = {(rng.choice([5, 5, 5, 7, *range(100, 160)]), rng.randrange(40), rng.randrange(30)) for _ in range(1500)}
+    rows |= {(9, 1, at) for at in range(60)} | {(-3, doc, 0) for doc in range(200)}
+    want = set()
+    for begin, doc, at in rows:
+        places = [r[1:] for r in rows if r[0] == begin]
+        other = max(places) if doc == min(places)[0] else min(places)
+        want |= {(doc, at, *other)} if other[0] != doc else set()
+    small = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        found = shared_beginnings(spark.createDataFrame(list(rows), "begin long, doc_id long, at int")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {(r.doc_id, r.at, *r.other) for r in found} == want and len(want) > 500
+
+
 def later_copies(docs, run):
     """The rule itself: every line in a run of ``run`` lines that came earlier is deleted."""
     seen, out = set(), {}
