@@ -43,14 +43,29 @@ WITH RECURSIVE t AS (
    SELECT t.k, coalesce(c.after, t.next), t.g, coalesce(c.id, t.id), best.g IS NOT NULL
    FROM t LEFT JOIN best USING (g) LEFT JOIN chosen c ON c.k = t.k
    WHERE t.live AND t.k NOT IN (SELECT next FROM chosen)))
-SELECT k >> 32 AS w, id FROM t WHERE NOT live ORDER BY k
+SELECT g, id FROM t WHERE NOT live ORDER BY k
+"""
+# The same for short parts, one place a step: k holds a part's number and the token's place in it, so the
+# following token's k is one more, and places behind a contraction move up.
+MERGE_SHORT_PARTS = """
+WITH RECURSIVE t AS (
+  SELECT k, id, true AS live FROM parts
+  UNION ALL
+  (WITH best AS MATERIALIZED (
+     SELECT a.k >> 32 AS g, min((m.id << 32) | (a.k & 4294967295)) AS b
+     FROM t a JOIN t n ON n.k = a.k + 1 JOIN merges m ON m.pair = (a.id << 32) | n.id WHERE a.live AND n.live GROUP BY 1)
+   SELECT t.k - (b IS NOT NULL AND (t.k & 4294967295) > (b & 4294967295))::INT,
+     CASE WHEN (t.k & 4294967295) = (b & 4294967295) THEN b >> 32 ELSE id END, b IS NOT NULL
+   FROM t LEFT JOIN best ON best.g = t.k >> 32
+   WHERE t.live AND (b IS NULL OR (t.k & 4294967295) <> (b & 4294967295) + 1)))
+SELECT k >> 32 AS g, id FROM t WHERE NOT live ORDER BY k
 """
 DECODE = """
 SELECT r, string_agg(latin, '' ORDER BY p) AS latin FROM coded JOIN vocab USING (id) GROUP BY r
 """
 KNOWN_WORDS = 1_000_000
 LONG_PART = 64  # bytes from which a part is worth a search for every token in it
-MERGED_BYTES = 1 << 18  # bytes of whole parts that one query merges
+MERGED_BYTES = 1 << 19  # bytes of whole parts that one query merges
 
 
 class Codec:
@@ -116,16 +131,26 @@ class Codec:
         for i in np.flatnonzero(np.diff(edges) >= LONG_PART):
             cut[edges[i]:edges[i + 1]] |= self._apart(data[edges[i]:edges[i + 1]].tobytes())
         edges = np.flatnonzero(cut)
-        part = keys[edges][np.cumsum(cut) - 1]
-        found, at = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
-        while at < len(data):
-            after = np.searchsorted(edges, at + MERGED_BYTES)
-            to = edges[after] if after < len(edges) else len(data)
-            self._table("parts", k=pa.array(keys[at:to]), g=pa.array(part[at:to]), id=pa.array(self.byte_ids[data[at:to]]))
-            merged = self.db.sql(MERGE_PARTS).fetchnumpy()
-            found.append((merged["w"], merged["id"]))
-            at = to
-        return np.concatenate([w for w, _ in found]), np.concatenate([i for _, i in found])
+        sizes = np.diff(np.append(edges, len(data)))
+        number = np.cumsum(cut) - 1
+        long = sizes[number] >= LONG_PART
+        ids = self.byte_ids[data]
+        place = (number << 32) | (np.arange(len(data)) - edges[number])
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for rows, k, query in ((np.flatnonzero(~long), place, MERGE_SHORT_PARTS), (np.flatnonzero(long), keys, MERGE_PARTS)):
+            begins, at = np.flatnonzero(np.diff(number[rows], prepend=-1)), 0
+            while at < len(rows):
+                after = np.searchsorted(begins, at + MERGED_BYTES)
+                to = begins[after] if after < len(begins) else len(rows)
+                now = rows[at:to]
+                self._table("parts", k=pa.array(k[now]), g=pa.array(number[now]), id=pa.array(ids[now]))
+                merged = self.db.sql(query).fetchnumpy()
+                found.append((merged["g"], merged["id"]))
+                at = to
+        parts, ids = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(parts, kind="stable")
+        word = np.repeat(numbers, [len(x) for x in words])[edges]
+        return word[parts[order]], ids[order]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Token ids of each text; none for a null or empty one."""
