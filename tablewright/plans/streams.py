@@ -14,8 +14,8 @@ from tablewright.models.outliers import ClusterOutliers, fit_cluster_outliers
 from tablewright.operators.parse import MEASURES, parse_feed
 from tablewright.plans.flowers import FEED_LINE_PARSE_SQL
 from tablewright.storage import read_table, run_dir
-from tablewright.streaming.jobs import (added_windows, closed_and_open_windows, parsed_feed, route_messages, run_to_files,
-                                        stream_table, window_count_parts, windowed_counts)
+from tablewright.streaming.jobs import (added_windows, closed_and_open_windows, few_listing_tasks, parsed_feed,
+                                        route_messages, run_to_files, stream_table, window_count_parts, windowed_counts)
 
 
 def _dirs(spark: SparkSession, job: str, target: str | None, checkpoint: str | None):
@@ -111,8 +111,9 @@ def feed_lines_stream_parse(spark: SparkSession, folder: str, target: str | None
     (the quarantine), so a restart neither loses nor repeats a line in either. Returns the readings.
     """
     target, checkpoint = _dirs(spark, "feed_lines_stream_parse", target, checkpoint)
-    lines = (spark.readStream.schema("value string, file_name string")
-             .option("maxFilesPerTrigger", str(files_per_batch)).text(folder))
+    with few_listing_tasks(spark):
+        lines = (spark.readStream.schema("value string, file_name string")
+                 .option("maxFilesPerTrigger", str(files_per_batch)).text(folder))
     parsed = parse_feed(lines).withColumn("kind", F.when(F.col("_valid"), "reading").otherwise("refused")).drop("_valid")
     run_to_files(parsed, target, checkpoint, partition_by=["kind"])
     return spark.read.parquet(target).where("kind = 'reading'").select("file_name", *MEASURES, "species", "event_time")

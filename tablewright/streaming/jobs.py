@@ -7,7 +7,8 @@ loses nor repeats a record. The same transforms serve batch DataFrames.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.operators.parse import feed_records
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, folders and files are listed by one task a core.
+
+    Spark otherwise starts a task for every path, and each reports to the driver, which adds up
+    when many small files arrive.
+    """
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 # ------------------------------------------------------------------ sources
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None,
@@ -137,12 +154,13 @@ def run_to_files(df: DataFrame, target: str, checkpoint: str, fmt: str = "parque
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions",
                    str(state_partitions or spark.sparkContext.defaultParallelism))
-    try:
-        q = w.start(target)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    if available_now:
-        q.awaitTermination()
+    with few_listing_tasks(spark):
+        try:
+            q = w.start(target)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+        if available_now:
+            q.awaitTermination()
     return q
 
 

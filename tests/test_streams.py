@@ -135,3 +135,18 @@ def test_arriving_text_files_are_parsed_or_quarantined_once(spark, scratch):
     assert sorted(r.file_name for r in got.collect()) == ["a b", "a b", "c"]
     refused = spark.read.parquet(f"{scratch}/out").where("kind = 'refused'").select("value", "file_name").collect()
     assert sorted(map(tuple, refused)) == [("", "c"), ("1,2", "c"), ("not a reading", "a b")]
+
+
+def test_many_arriving_folders_are_listed_by_few_tasks(spark, scratch):
+    # Feed lines made up for the test, one folder for each of forty files.
+    names = [("5.5,2.5,4.0,1.5,versicolor,2024-03-01 10:00:00", f"file{i}") for i in range(40)]
+    spark.createDataFrame(names, "value string, file_name string").coalesce(1).write.partitionBy("file_name").text(f"{scratch}/in")
+    sc = spark.sparkContext
+    sc.setJobGroup(scratch, "arriving folders")
+    try:
+        assert streams.feed_lines_stream_parse(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt").count() == 40
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup(scratch)]
+    tasks = [sc.statusTracker().getStageInfo(s).numTasks for j in jobs for s in j.stageIds if sc.statusTracker().getStageInfo(s)]
+    assert tasks and max(tasks) <= sc.defaultParallelism
