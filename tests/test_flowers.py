@@ -104,3 +104,17 @@ def test_classifier_comparison_beats_majority(spark, sf001):
     assert set(rows) == {"tree", "forest", "bagging"}
     species = flowers.parse_lines(spark, sf001).groupBy("species").count().toPandas()["count"]
     assert all(a > species.max() / species.sum() + 0.1 for a in rows.values())
+
+
+@pytest.mark.parametrize("sweep,model", [(flowers.flower_kmeans_sweep, "KMeans")])
+def test_sweeps_let_each_fit_keep_its_vectors(spark, sf001, monkeypatch, sweep, model):
+    class Fitted(Exception):
+        pass
+
+    def fit(_, rows):
+        raise Fitted(rows.storageLevel.useMemory, rows.inputFiles())
+
+    monkeypatch.setattr(getattr(flowers.C, model), "fit", fit)
+    with pytest.raises(Fitted) as found:
+        sweep(spark, sf001)
+    assert found.value.args == (False, [])  # a cached frame would be unpacked again in every iteration
