@@ -106,7 +106,7 @@ def test_classifier_comparison_beats_majority(spark, sf001):
     assert all(a > species.max() / species.sum() + 0.1 for a in rows.values())
 
 
-@pytest.mark.parametrize("sweep,model", [(flowers.flower_kmeans_sweep, "KMeans")])
+@pytest.mark.parametrize("sweep,model", [(flowers.flower_kmeans_sweep, "KMeans"), (flowers.flower_gmm_sweep, "GaussianMixture")])
 def test_sweeps_let_each_fit_keep_its_vectors(spark, sf001, monkeypatch, sweep, model):
     class Fitted(Exception):
         pass
